@@ -9,10 +9,16 @@ already narrowed down.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
 
+# Ship these helpers to Python workers by value, so executors need only
+# PySpark and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reject_constant(name):
     raise ValueError(f"non-standard constant {name}")

@@ -88,3 +88,40 @@ def relayout(events: DataFrame, path: str, partition_by: list[str] = ("year", "m
     """Write the rows into a new location with coarser partitions; the source is untouched."""
     events.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return events.sparkSession.read.schema(events.schema).parquet(path)
+
+
+def file_metadata(spark: SparkSession, path: str, table_name: str = "table") -> DataFrame:
+    """Per-file metadata of a partitioned Parquet table, shaped like a catalog's files relation."""
+    df = spark.read.parquet(path)
+    parts = [c for c in PARTITION_COLUMNS if c in df.columns]
+    return (df.select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_size").alias("file_size_in_bytes"), *parts)
+            .groupBy("file_path", "file_size_in_bytes", *parts)
+            .agg(F.count(F.lit(1)).alias("record_count"))
+            .select(F.lit(table_name).alias("table_name"), "file_path", F.lit(0).alias("content"),
+                    F.lit("PARQUET").alias("file_format"),
+                    F.struct(*[F.col(p).cast("int").alias(p) if p in parts else F.lit(None).cast("int").alias(p)
+                               for p in PARTITION_COLUMNS]).alias("partition"),
+                    "record_count", "file_size_in_bytes",
+                    F.lit(None).cast("bigint").alias("added_snapshot_id"),
+                    F.lit(None).cast("bigint").alias("deleted_snapshot_id")))
+
+
+def compact_table(spark: SparkSession, path: str, out_path: str, target_bytes: int = 134_217_728,
+                  min_input_files: int = 5) -> DataFrame:
+    """Rewrite each partition the bin-pack plan selects into its planned number of files.
+
+    The rewrite goes to ``out_path``, a separate location; the source table is
+    untouched and every row is kept as it is. Returns the plan.
+    """
+    from telemark.operators.files import plan_compaction
+    plan = plan_compaction(file_metadata(spark, path), target_bytes, min_input_files)
+    df = spark.read.parquet(path)
+    p = plan.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS], "output_files")
+    same = [df[c].eqNullSafe(p[f"_p_{c}"]) for c in PARTITION_COLUMNS]
+    chosen = df.join(p, same, "inner").drop(*[f"_p_{c}" for c in PARTITION_COLUMNS])
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("output_files"))
+    (chosen.withColumn("_file", spread).repartition(*PARTITION_COLUMNS, "_file")
+     .drop("_file", "output_files")
+     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(out_path))
+    return plan
