@@ -37,8 +37,13 @@ def parse_json(value: Column, schema: T.StructType) -> Column:
 
 
 def parse_messages(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
-    """Envelope plus the parsed event in ``data``."""
-    return messages.select("*", parse_json(F.col("value"), schema).alias("data"))
+    """Envelope plus the parsed event in ``data``.
+
+    The parse sits inside a one-element generator. Filters on the parsed
+    fields then stay above it instead of being pushed below with the parse
+    copied into them, so each payload is parsed exactly once.
+    """
+    return messages.select("*", F.explode(F.array(parse_json(F.col("value"), schema))).alias("data"))
 
 
 def is_valid(data: Column | None = None) -> Column:

@@ -28,12 +28,24 @@ def add_missing_columns(spark: SparkSession, name: str,
     return [f.name for f in missing]
 
 
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file for every partition it holds, which
+    for hourly partitions means tasks x hours small files. The rebalance hint
+    lets adaptive execution split a hot partition across tasks and merge
+    small ones, so files come out near the advisory size without skew.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_to_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Append rows by column name (missing columns as NULL) to a catalog table."""
     target = spark.table(name).schema
     cols = [F.col(f.name).cast(f.dataType) if f.name in rows.columns
             else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
-    rows.select(*cols).write.insertInto(name)
+    parts = [c for c in PARTITION_COLUMNS if c in target.fieldNames()]
+    rebalanced(rows.select(*cols), parts).write.insertInto(name)
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
@@ -45,7 +57,7 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 
 def write_partitioned(events: DataFrame, path: str, partition_by: list[str] = PARTITION_COLUMNS,
                       mode: str = "append", merge_schema: bool = False) -> None:
-    w = events.write.mode(mode).partitionBy(*partition_by)
+    w = rebalanced(events, list(partition_by)).write.mode(mode).partitionBy(*partition_by)
     if merge_schema:
         w = w.option("mergeSchema", "true")
     w.parquet(path)
@@ -76,7 +88,7 @@ def apply_retention(spark: SparkSession, name: str, as_of: datetime, retention_d
     dropped = [r for r in affected.join(kept_parts, PARTITION_COLUMNS, "left_anti").collect()]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if not kept.isEmpty():
-        kept.write.mode("overwrite").insertInto(name)
+        rebalanced(kept, PARTITION_COLUMNS).write.mode("overwrite").insertInto(name)
     if dropped:
         specs = ", ".join("PARTITION (" + ", ".join(f"{c}={int(r[c])}" for c in PARTITION_COLUMNS) + ")"
                           for r in dropped)
@@ -86,7 +98,7 @@ def apply_retention(spark: SparkSession, name: str, as_of: datetime, retention_d
 
 def relayout(events: DataFrame, path: str, partition_by: list[str] = ("year", "month", "day")) -> DataFrame:
     """Write the rows into a new location with coarser partitions; the source is untouched."""
-    events.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    rebalanced(events, list(partition_by)).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return events.sparkSession.read.schema(events.schema).parquet(path)
 
 

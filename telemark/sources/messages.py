@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from telemark.schemas import ENVELOPE_SCHEMA
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded read of an archived topic (Parquet in the envelope layout)."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Bounded read of an archived topic (Parquet in the envelope layout).
+
+    Parsing is CPU-bound. When the archive yields fewer splits than the
+    cluster has cores (a few large row groups), rows are hash-spread
+    by position over ``min_partitions`` (default: the default parallelism); a large
+    archive already has more splits than cores and is read as it is.
+    """
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want, "partition", "offset")
+    return df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
