@@ -137,3 +137,34 @@ def compact_table(spark: SparkSession, path: str, out_path: str, target_bytes: i
      .drop("_file", "output_files")
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(out_path))
     return plan
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table if it exists (files of an external table stay in place)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def commits_from_ingest(events: DataFrame, table_name: str = "events") -> DataFrame:
+    """A commit-shaped view of a plain Parquet event table.
+
+    Each append of the ingest stamps one ``ingested_at`` value, so grouping by
+    it gives one row per append: a synthetic snapshot id, the commit time, the
+    operation and a summary with added files and records and the running
+    total. It shows appends only and offers no time travel; a catalog with
+    its own snapshots relation can pass that instead.
+    """
+    from pyspark.sql import Window
+    per = (events.select("ingested_at", F.col("_metadata.file_path").alias("file_path"))
+           .groupBy("ingested_at")
+           .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("file_path").alias("files")))
+    w = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, 0)
+    sid = F.xxhash64(F.lit(table_name), F.col("ingested_at"))
+    return (per.withColumn("total", F.sum("records").over(w))
+            .withColumn("snapshot_id", sid)
+            .withColumn("parent_id", F.lag(sid).over(Window.orderBy("ingested_at")))
+            .select("snapshot_id", F.lit(table_name).alias("table_name"), "parent_id",
+                    F.col("ingested_at").alias("committed_at"), F.lit("append").alias("operation"),
+                    F.concat(F.lit("ingest/"), F.col("ingested_at").cast("string")).alias("manifest_list"),
+                    F.create_map(F.lit("added-data-files"), F.col("files").cast("string"),
+                                 F.lit("added-records"), F.col("records").cast("string"),
+                                 F.lit("total-records"), F.col("total").cast("string")).alias("summary")))

@@ -118,3 +118,22 @@ def test_replay_statuses(spark):
     assert got == {(0, 0): ("not_dead_lettered", None, None), (0, 1): ("replayed", 2, "r1"),
                    (0, 2): ("duplicate", 1, "r1"), (0, 3): ("duplicate", 1, "v1"),
                    (0, 9): ("unknown_message", None, None), (1, 0): ("invalid", None, None)}
+
+
+def test_commits_from_ingest(spark):
+    from telemark.operators import commits
+    path = f"{new_run_dir(spark, 't-commits')}/events"
+    for day in (1, 2, 3):
+        p = [json.dumps({"event_id": f"{day}-{i}", "timestamp": f"2026-10-0{day}T01:00:00Z"}) for i in range(day)]
+        ev = ingest.events(envelope(spark, p), ingested_at=dt.datetime(2026, 10, day, 2))
+        tables.write_partitioned(ev, path)
+    c = tables.commits_from_ingest(spark.read.parquet(path), "events")
+    hist = commits.commit_history(c).orderBy("seq").collect()
+    assert [h.seq for h in hist] == [1, 2, 3]
+    summ = {r.committed_at.day: r.total_records for r in commits.commit_summary(c).collect()}
+    assert summ == {1: 1, 2: 3, 3: 6}
+    n = name()
+    tables.create_event_table(spark, n, new_run_dir(spark, "t-drop"))
+    tables.drop_table(spark, n)
+    tables.drop_table(spark, n)
+    assert not spark.catalog.tableExists(n)
