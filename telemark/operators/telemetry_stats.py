@@ -175,3 +175,17 @@ def ingest_lag(events: DataFrame) -> DataFrame:
     return agg.select("hour_start", "events", F.col("pq")[0].cast("bigint").alias("p50_lag_ms"),
                       F.col("pq")[1].cast("bigint").alias("p95_lag_ms"),
                       F.col("pq")[2].cast("bigint").alias("p99_lag_ms"), "max_lag_ms")
+
+
+# Latency above which a request breaks the service objective, in ms.
+SLO_LATENCY_MS = 2000
+
+
+def latency_slo_by_model_day(events: DataFrame, threshold_ms: int = SLO_LATENCY_MS) -> DataFrame:
+    """Per event-time day and model: requests with a latency, those over the objective, and the share."""
+    lat = LATENCY()
+    agg = (events.where(TS().isNotNull())
+           .groupBy(utc_date(TS()).alias("day"), MODEL().alias("model"))
+           .agg(F.count(F.lit(1)).alias("events"), F.count(lat).alias("latency_n"),
+                F.count_if(lat > threshold_ms).alias("over_slo")))
+    return agg.withColumn("over_slo_share", F.try_divide(F.col("over_slo"), F.col("latency_n")).cast("double"))

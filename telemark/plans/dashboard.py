@@ -90,3 +90,7 @@ def timestamp_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.ingest_lag(telemetry_events(spark, data_dir, envelope=True))
+
+
+def latency_slo_by_model_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.latency_slo_by_model_day(telemetry_events(spark, data_dir))

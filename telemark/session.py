@@ -30,19 +30,30 @@ def get_session(app_name: str = "telemark", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Folders made for local sessions that name no shared folder, per application.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
     that setting is absent (a local session) is a fresh folder made and set.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        try:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            configured = None
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        configured = _LOCAL_DIRS.get(sc.applicationId)
     if not configured:
         configured = tempfile.mkdtemp(prefix="telemark-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        _LOCAL_DIRS[sc.applicationId] = configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured
 
 

@@ -83,3 +83,11 @@ def test_top_apps_by_tokens(spark):
     assert [r.rank for r in rows] == list(range(1, 11))
     assert rows[0].app_id == "a11" and rows[0].tokens == 11 + 23
     assert F is not None
+
+
+def test_latency_slo(spark):
+    p = [json.dumps({"event_id": str(i), "timestamp": "2026-10-05T10:00:00Z",
+                     "model_metadata": {"model_name": "m", "latency_ms": v}})
+         for i, v in enumerate([100, 2000, 2001, 9000, None])]
+    r = stats.latency_slo_by_model_day(ingest.events(envelope(spark, p))).first()
+    assert (r.events, r.latency_n, r.over_slo, r.over_slo_share) == (5, 4, 2, 0.5)
