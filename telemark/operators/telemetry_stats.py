@@ -64,9 +64,11 @@ HLL_LG_K = 14
 
 
 def approx_distinct_apps(events: DataFrame) -> DataFrame:
+    # The sketch skips empty strings; a fixed prefix keeps '' a distinct value.
+    app = F.concat(F.lit("a:"), F.col("app_id"))
     return (events.where(TS().isNotNull())
             .groupBy(utc_date(TS()).alias("day"), MODEL().alias("model"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("app_id"), HLL_LG_K)).alias("apps_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(app, HLL_LG_K)).alias("apps_estimate"),
                  F.count(F.lit(1)).alias("events")))
 
 
