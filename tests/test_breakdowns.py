@@ -154,3 +154,39 @@ def test_duplicate_delivery_counts(spark, sf001):
     assert got.messages == len(raw) and got.positions == len(pos)
     assert got.payloads == len(set(pos.values()))
     assert got.dup_event_ids == sum(n - 1 for n in ids.values())
+
+
+def _std_object(text):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+    try:
+        v = json.loads(text, parse_constant=no_constants)
+    except ValueError:
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def test_dead_letter_reasons_match_brute_force(spark, sf001):
+    from telemark.operators import quality
+    msgs = read_messages(spark, f"{sf001}/telemetry_messages.parquet")
+    dead = ingest.parse_messages(msgs).where(~ingest.is_valid()).select("key", "value").collect()
+    want = collections.Counter()
+    for r in dead:
+        text = None if r.value is None else bytes(r.value).decode("utf-8")
+        if text is None:
+            reason = "null_value"
+        elif text.strip(" \t\n\r\x0b\x0c") == "":
+            reason = "empty"
+        elif not text.lstrip(" \t\n\r\x0b\x0c").startswith(("{", "[")):
+            reason = "not_object"
+        elif text.lstrip(" \t\n\r\x0b\x0c").startswith("["):
+            reason = "array"
+        elif (o := _std_object(text)) is not None and o.get("event_id") is None:
+            reason = "no_event_id"
+        else:
+            reason = "invalid_json"
+        want[(None if r.key is None else bytes(r.key).decode("utf-8"), reason)] += 1
+    got = {(r.key, r.reason): r.messages for r in quality.dead_letter_breakdown(msgs).collect()}
+    assert got == dict(want)
