@@ -24,8 +24,6 @@ def replay_status(repairs: DataFrame, messages: DataFrame, max_attempts: int = M
     targets = reps.select(*POS).distinct()
     pos = positions(messages)
     parsed_pos = ingest.parse_messages(pos).select(*POS, ingest.is_valid().alias("was_valid"))
-    valid_ids = (ingest.parse_messages(messages).where(ingest.is_valid())
-                 .select(F.col("data.event_id").alias("event_id")).distinct())
     parsed = reps.where(F.col("attempt") <= max_attempts).withColumn(
         "d", ingest.parse_json(F.col("corrected_value").cast("binary"), ingest.EVENT_SCHEMA))
     usable = parsed.where(ingest.is_valid(F.col("d")))
@@ -34,6 +32,12 @@ def replay_status(repairs: DataFrame, messages: DataFrame, max_attempts: int = M
             .agg(F.min_by(F.struct("attempt", "submitted_at", "repair_id",
                                    F.col("d.event_id").alias("event_id"), "corrected_value"), order).alias("u"))
             .select(*POS, "u.*"))
+    # Ids the topic already holds, looked up only for the (few) used payloads:
+    # the semi join lets adaptive execution broadcast the small side instead
+    # of shuffling every event id of the topic.
+    valid_ids = (ingest.parse_messages(messages).where(ingest.is_valid())
+                 .select(F.col("data.event_id").alias("event_id"))
+                 .join(used.select("event_id").distinct(), "event_id", "left_semi").distinct())
     # Earlier replays of the same id count only among dead-lettered positions.
     first_use = Window.partitionBy("event_id", "was_valid").orderBy("submitted_at", "repair_id")
     used = (used.join(valid_ids.withColumn("exists", F.lit(True)), "event_id", "left")

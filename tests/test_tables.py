@@ -137,3 +137,18 @@ def test_commits_from_ingest(spark):
     tables.drop_table(spark, n)
     tables.drop_table(spark, n)
     assert not spark.catalog.tableExists(n)
+
+
+def test_replay_rerun_adds_nothing(spark, sf001):
+    from telemark.plans.tables import run_replay
+    from telemark.sources import catalog
+    root = new_run_dir(spark, "t-replay")
+    reps = catalog.payload_repairs(spark, sf001)
+    msgs = read_messages(spark, f"{sf001}/telemetry_messages.parquet")
+    first = run_replay(spark, reps, msgs, f"{root}/events", f"{root}/status").collect()
+    replayed = sum(r.status == "replayed" for r in first)
+    assert spark.read.parquet(f"{root}/events").count() == replayed
+    second = run_replay(spark, reps, msgs, f"{root}/events", f"{root}/status").collect()
+    assert spark.read.parquet(f"{root}/events").count() == replayed
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert len({(r.topic, r.partition, r.offset) for r in first}) == len(first)
