@@ -12,9 +12,10 @@ from telemark.operators import ingest
 def dedup_stream(messages: DataFrame, within: str = "2 hours") -> DataFrame:
     """Valid events with repeated event ids dropped while ingesting.
 
-    State is kept per event id only while the arrival-time watermark is within
-    ``within`` of it, so memory stays bounded; a copy arriving later than that
-    is treated as new. Events with an empty id are passed through unchanged.
+    State for an id lives until the arrival-time watermark (latest arrival
+    minus ``within``) passes its first arrival, so memory stays bounded. A
+    copy arriving after its state was dropped is kept as a new event; one
+    arriving sooner is dropped. Events with an empty id pass through unchanged.
     """
     ev = ingest.events(messages, envelope=True)
     keyed = (ev.where(F.col("event_id") != "")
