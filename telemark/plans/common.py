@@ -14,8 +14,15 @@ LATENCY = "latency_messages"
 
 
 def utc(spark: SparkSession) -> SparkSession:
-    """Calendar columns and dates are UTC; pin the session zone."""
+    """Session settings the jobs rely on.
+
+    Calendar columns and dates are UTC, so the session zone is pinned.
+    Written timestamps use the 64-bit microsecond Parquet type, whose
+    statistics let readers skip row groups on event time (the legacy 96-bit
+    type has none).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 
