@@ -36,7 +36,7 @@ def fit(train: DataFrame) -> PipelineModel:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["f_log_latency", "f_latency_missing", "f_prompt", "f_completion",
                                    "o_model", "o_provider"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(features(train).where(F.col("label").isNotNull()))
 
