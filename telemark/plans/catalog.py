@@ -29,7 +29,7 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMIT_HISTORY_SQL = """
-SELECT table_name, snapshot_id, committed_at, operation, parent_id,
+SELECT table_name, snapshot_id, timezone('UTC', committed_at) AS committed_at, operation, parent_id,
        CAST(row_number() OVER (PARTITION BY table_name ORDER BY committed_at, snapshot_id) AS INTEGER) AS seq,
        row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC) <= 20 AS is_newest20
 FROM table_snapshots
@@ -41,7 +41,7 @@ def commit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMIT_SUMMARY_SQL = """
-SELECT table_name, snapshot_id, committed_at, operation,
+SELECT table_name, snapshot_id, timezone('UTC', committed_at) AS committed_at, operation,
        CASE WHEN regexp_full_match(summary['added-data-files'], '[+-]?[0-9]+')
             THEN TRY_CAST(summary['added-data-files'] AS BIGINT) END AS added_files,
        CASE WHEN regexp_full_match(summary['total-records'], '[+-]?[0-9]+')
@@ -58,7 +58,7 @@ def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 _INT = "COALESCE(CASE WHEN regexp_full_match(summary['{k}'], '[+-]?[0-9]+') THEN TRY_CAST(summary['{k}'] AS BIGINT) END, 0)"
 
 COMMIT_ACTIVITY_SQL = f"""
-SELECT table_name, CAST(committed_at AS DATE) AS day, operation, CAST(count(*) AS BIGINT) AS commits,
+SELECT table_name, CAST(timezone('UTC', committed_at) AS DATE) AS day, operation, CAST(count(*) AS BIGINT) AS commits,
        CAST(sum({_INT.format(k='added-records')}) AS BIGINT) AS added_records,
        CAST(sum({_INT.format(k='deleted-records')}) AS BIGINT) AS deleted_records,
        CAST(sum({_INT.format(k='added-data-files')}) AS BIGINT) AS added_files
@@ -71,7 +71,7 @@ def expired_commits(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
 
 
 EXPIRED_COMMITS_SQL = """
-SELECT table_name, snapshot_id, committed_at, operation
+SELECT table_name, snapshot_id, timezone('UTC', committed_at) AS committed_at, operation
 FROM (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC) AS r
       FROM table_snapshots)
 WHERE committed_at < TIMESTAMPTZ '2026-10-24 00:00:00+00' AND r > 5
@@ -177,7 +177,7 @@ WITH s AS (
            AS retained
   FROM table_snapshots
 )
-SELECT f.table_name, f.file_path, f.file_size_in_bytes, d.committed_at AS deleted_at
+SELECT f.table_name, f.file_path, f.file_size_in_bytes, timezone('UTC', d.committed_at) AS deleted_at
 FROM table_files f
 JOIN s d ON d.snapshot_id = f.deleted_snapshot_id AND d.table_name = f.table_name
 LEFT JOIN s a ON a.snapshot_id = f.added_snapshot_id AND a.table_name = f.table_name
@@ -198,7 +198,7 @@ def orphan_files(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
 
 
 ORPHAN_FILES_SQL = """
-SELECT o.path, o.size, o.modification_time FROM storage_objects o
+SELECT o.path, o.size, timezone('UTC', o.modification_time) AS modification_time FROM storage_objects o
 WHERE o.modification_time < TIMESTAMPTZ '2026-10-28 00:00:00+00'
   AND o.path NOT IN (SELECT file_path FROM table_files)
   AND o.path NOT IN (SELECT manifest_list FROM table_snapshots)

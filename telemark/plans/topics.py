@@ -58,7 +58,7 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_KEY_REPORT_SQL = """
-WITH per AS (SELECT CAST(timestamp AS DATE) AS day, key, "partition", count(*) AS n
+WITH per AS (SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, key, "partition", count(*) AS n
              FROM telemetry_messages GROUP BY 1, 2, 3),
 tot AS (SELECT day, sum(n) AS total FROM per GROUP BY 1),
 pk AS (SELECT day, key, sum(n) AS messages FROM per WHERE key IS NOT NULL GROUP BY 1, 2),
