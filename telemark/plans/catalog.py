@@ -25,6 +25,7 @@ def _objects(spark, data_dir):
 
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit with its position in its table's commit order and the newest-20 flag."""
     return C.commit_history(_snapshots(spark, data_dir))
 
 
@@ -37,6 +38,7 @@ FROM table_snapshots
 
 
 def commit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest commits per table with added files and total records."""
     return C.commit_summary(_snapshots(spark, data_dir))
 
 
@@ -52,6 +54,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY committed_at
 
 
 def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and records written per table, day and operation."""
     return C.commit_activity(_snapshots(spark, data_dir))
 
 
@@ -67,6 +70,7 @@ FROM table_snapshots GROUP BY 1, 2, 3
 
 
 def expired_commits(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Commits older than the seven-day cutoff beyond each table's five newest."""
     return C.expired_commits(_snapshots(spark, data_dir), as_of)
 
 
@@ -79,6 +83,7 @@ WHERE committed_at < TIMESTAMPTZ '2026-10-24 00:00:00+00' AND r > 5
 
 
 def commit_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running added-minus-deleted records against each commit's reported total."""
     return C.commit_record_check(_snapshots(spark, data_dir))
 
 
@@ -96,6 +101,7 @@ FROM (SELECT table_name, snapshot_id,
 
 
 def snapshot_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's current lineage from its newest commit; side-branch commits flagged."""
     return C.snapshot_ancestry(_snapshots(spark, data_dir))
 
 
@@ -118,6 +124,7 @@ FROM table_snapshots t LEFT JOIN (SELECT snapshot_id, min(depth) AS depth FROM l
 
 
 def file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live data files with format, records, size in MB and partition."""
     return Fi.file_layout(_files(spark, data_dir))
 
 
@@ -147,6 +154,7 @@ GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 5
 
 
 def table_storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: live files, records and bytes, small files, removed bytes, partitions."""
     return Fi.table_storage_summary(_files(spark, data_dir))
 
 
@@ -166,6 +174,7 @@ FROM table_files GROUP BY 1
 
 
 def expired_files(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Removed files no retained commit references once expired commits are dropped."""
     return Fi.expired_files(_files(spark, data_dir), _snapshots(spark, data_dir), as_of)
 
 
@@ -206,6 +215,7 @@ WHERE o.modification_time < TIMESTAMPTZ '2026-10-28 00:00:00+00'
 
 
 def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referenced data files and manifest lists absent from storage."""
     return Fi.missing_files(_objects(spark, data_dir), _files(spark, data_dir), _snapshots(spark, data_dir))
 
 

@@ -34,15 +34,18 @@ def evolved_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def evolved_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event table widened by model_version and gpu_utilization_pct, then ingested with them."""
     name = evolved_table(spark, data_dir)
     return spark.table(name).select("event_id", "timestamp", "model_version", "gpu_utilization_pct")
 
 
 def evolved_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the evolved table: id, time text and the two added columns."""
     return reports.evolved_sample(spark.table(evolved_table(spark, data_dir)))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types, comments and partition flags of the evolved event table."""
     return tables.describe_table(spark, evolved_table(spark, data_dir))
 
 
@@ -74,6 +77,7 @@ def _ingested_table(spark: SparkSession, data_dir: str, prefix: str) -> str:
 
 def row_retention(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                   retention_days: int = 21) -> DataFrame:
+    """Rows per remaining partition after dropping events past the retention period."""
     work_dir(spark)
     name = _ingested_table(spark, data_dir, "retention")
     tables.apply_retention(spark, name, as_of, retention_days)
@@ -81,6 +85,7 @@ def row_retention(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 
 def partition_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and hours per daily partition after re-laying the hourly table."""
     root = new_run_dir(utc(spark), "relayout")
     hourly = f"{root}/hourly"
     tables.write_partitioned(telemetry_events(spark, data_dir), hourly)
@@ -117,6 +122,7 @@ def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, tab
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay status per repaired message position."""
     work_dir(utc(spark))
     root = new_run_dir(spark, "replay")
     out = run_replay(spark, catalog.payload_repairs(spark, data_dir), telemetry_messages(spark, data_dir),
@@ -125,6 +131,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events encoded back into keyed JSON messages."""
     return encode.encode_messages(telemetry_events(spark, data_dir, envelope=True))
 
 

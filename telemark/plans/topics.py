@@ -13,6 +13,7 @@ DEFAULT_CONSUMED_UNTIL = datetime(2026, 10, 30, 12, tzinfo=timezone.utc)
 
 
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition of both topics: volume, offsets, gaps, redeliveries and the busiest key."""
     both = telemetry_messages(spark, data_dir).unionByName(latency_messages(spark, data_dir))
     return topics.topic_partition_stats(both)
 
@@ -36,6 +37,7 @@ FROM pp LEFT JOIN pk ON pk.topic = pp.topic AND pk."partition" = pp."partition"
 
 def consumer_lag(spark: SparkSession, data_dir: str,
                  consumed_until: datetime = DEFAULT_CONSUMED_UNTIL) -> DataFrame:
+    """Messages still to read per partition for a consumer committed up to a time."""
     return topics.consumer_lag(telemetry_messages(spark, data_dir), consumed_until)
 
 
@@ -54,6 +56,7 @@ FROM marks m
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys carrying at least 5% of a day's messages, with their busiest partition."""
     return topics.hot_keys(telemetry_messages(spark, data_dir))
 
 
@@ -74,6 +77,7 @@ WHERE pk.messages / tot.total >= 0.05
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: redelivered rows, producer retries and repeated event ids."""
     tm = telemetry_messages(spark, data_dir)
     lm = latency_messages(spark, data_dir)
 
@@ -88,12 +92,15 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-lettered messages per key and reason."""
     return quality.dead_letter_breakdown(telemetry_messages(spark, data_dir))
 
 
 def strict_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages that a strict, type-checked JSON read would reject."""
     return quality.strict_rejects(telemetry_messages(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level members beyond the event schema, per arrival day."""
     return quality.schema_drift_report(telemetry_messages(spark, data_dir))
