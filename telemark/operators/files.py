@@ -121,15 +121,3 @@ def missing_files(objects: DataFrame, files: DataFrame, commits: DataFrame) -> D
 def table_location(path) -> F.Column:
     """A table's root: the path prefix before '/data/' or '/metadata/'."""
     return F.regexp_extract(path, r"^(.*?)/(data|metadata)/", 1)
-
-
-def delete_paths(spark, paths: list[str]) -> int:
-    """Delete the given storage paths (opt-in; used only when asked)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    done = 0
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).delete(hp, False):
-            done += 1
-    return done

@@ -196,14 +196,14 @@ WHERE NOT EXISTS (
 """
 
 
-def orphan_files(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                 delete: bool = False) -> DataFrame:
-    """Unreferenced storage objects older than three days; deletes them only when asked."""
-    out = Fi.orphan_files(_objects(spark, data_dir), _files(spark, data_dir),
-                          _snapshots(spark, data_dir), as_of)
-    if delete:
-        Fi.delete_paths(spark, [r.path for r in out.select("path").toLocalIterator()])
-    return out
+def orphan_files(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Unreferenced storage objects older than three days.
+
+    The job reports and never deletes: removing objects is left to the
+    storage owner's own tooling, fed from this list.
+    """
+    return Fi.orphan_files(_objects(spark, data_dir), _files(spark, data_dir),
+                           _snapshots(spark, data_dir), as_of)
 
 
 ORPHAN_FILES_SQL = """
