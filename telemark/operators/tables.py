@@ -69,31 +69,51 @@ def retention_cutoff(as_of: datetime, retention_days: int) -> datetime:
     return as_of - timedelta(days=retention_days)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0].data_type.rstrip("/")
+
+
 def apply_retention(spark: SparkSession, name: str, as_of: datetime, retention_days: int = 21) -> dict:
     """Drop events older than the retention period from a partitioned catalog table.
 
-    Only partitions holding an expired event change: partly expired ones are
-    rewritten from a checkpointed copy of their kept rows with dynamic
-    partition overwrite; wholly expired ones are dropped from the table in
-    one ALTER TABLE statement. Removed files stay in storage until the orphan
-    clean-up, as with any replaced file. Events without event time are kept.
+    Only partitions holding an expired event change, and no data file is
+    deleted or overwritten. Wholly expired partitions are dropped from the
+    table in one ALTER TABLE statement. Partly expired ones (the hour holding
+    the cutoff) get their kept rows written to a new folder inside the table
+    location, and the partition is pointed there. The replaced files stay in
+    storage for the orphan clean-up, as replaced files do after any rewrite.
+    Events without event time are kept.
     """
+    import uuid
     cut = retention_cutoff(as_of, retention_days)
     table = spark.table(name)
     expired = F.col("event_timestamp") < F.lit(cut)
-    affected = table.where(expired).select(*PARTITION_COLUMNS).distinct()
-    kept = (table.join(affected, PARTITION_COLUMNS, "left_semi").where(~expired)
-            .select(*table.columns)).checkpoint()
-    kept_parts = kept.select(*PARTITION_COLUMNS).distinct()
-    dropped = [r for r in affected.join(kept_parts, PARTITION_COLUMNS, "left_anti").collect()]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    if not kept.isEmpty():
-        rebalanced(kept, PARTITION_COLUMNS).write.mode("overwrite").insertInto(name)
+    affected = table.where(expired).select(*PARTITION_COLUMNS).distinct().collect()
+    if not affected:
+        return {"rewritten": 0, "dropped": 0}
+    specs = [{c: int(r[c]) for c in PARTITION_COLUMNS} for r in affected]
+    keys = spark.createDataFrame([tuple(sp[c] for c in PARTITION_COLUMNS) for sp in specs],
+                                 ", ".join(f"{c} int" for c in PARTITION_COLUMNS))
+    kept = table.join(keys, PARTITION_COLUMNS, "left_semi").where(~expired)
+    target = f"{table_location(spark, name)}/_rewrite-{uuid.uuid4().hex[:12]}"
+    rebalanced(kept, PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    kept_specs = {tuple(int(r[c]) for c in PARTITION_COLUMNS)
+                  for r in spark.read.schema(table.schema).parquet(target)
+                  .select(*PARTITION_COLUMNS).distinct().collect()}
+
+    def spec_sql(sp):
+        return "PARTITION (" + ", ".join(f"{c}={sp[c]}" for c in PARTITION_COLUMNS) + ")"
+
+    for sp in specs:
+        if tuple(sp[c] for c in PARTITION_COLUMNS) in kept_specs:
+            folder = "/".join(f"{c}={sp[c]}" for c in PARTITION_COLUMNS)
+            spark.sql(f"ALTER TABLE {name} {spec_sql(sp)} SET LOCATION '{target}/{folder}'")
+    dropped = [sp for sp in specs if tuple(sp[c] for c in PARTITION_COLUMNS) not in kept_specs]
     if dropped:
-        specs = ", ".join("PARTITION (" + ", ".join(f"{c}={int(r[c])}" for c in PARTITION_COLUMNS) + ")"
-                          for r in dropped)
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
-    return {"rewritten": kept_parts.count(), "dropped": len(dropped)}
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(spec_sql(sp) for sp in dropped)}")
+    spark.catalog.refreshTable(name)
+    return {"rewritten": len(specs) - len(dropped), "dropped": len(dropped)}
 
 
 def relayout(events: DataFrame, path: str, partition_by: list[str] = ("year", "month", "day")) -> DataFrame:

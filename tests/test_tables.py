@@ -152,3 +152,13 @@ def test_replay_rerun_adds_nothing(spark, sf001):
     assert spark.read.parquet(f"{root}/events").count() == replayed
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert len({(r.topic, r.partition, r.offset) for r in first}) == len(first)
+
+
+def test_retention_job_keeps_exactly_the_unexpired(spark, sf001):
+    from telemark.plans.tables import row_retention
+    got = {tuple(r[:4]): r.rows for r in row_retention(spark, sf001).collect()}
+    ev = ingest.events(read_messages(spark, f"{sf001}/telemetry_messages.parquet"))
+    cut = dt.datetime(2026, 10, 10, tzinfo=UTC)
+    keep = ev.where(F.col("event_timestamp").isNull() | (F.col("event_timestamp") >= F.lit(cut)))
+    want = {tuple(r[:4]): r["count"] for r in keep.groupBy("year", "month", "day", "hour").count().collect()}
+    assert got == want
