@@ -87,9 +87,13 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
     """
     identity = ["rounds", "name_class", "name_rank"]
     rows = saved(text_identities(docs, block_bytes, hash_class), "identities")
-    groups = rows.groupBy(*identity).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return rows.join(groups, identity).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Written first, so that a large group's rows can be spread over tasks in the join.
+    groups = saved(rows.groupBy(*identity).agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("members"))
+                   .where("members > 1"), "copy-groups")
+    keep = F.when(F.col("members").isNull(), F.col("doc_id")).otherwise(F.col("largest_id"))
+    return rows.join(groups, identity, "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("members", F.lit(1)).cast("bigint").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ and `pages` (page_id, html) from `<data_dir>/<table>.parquet`.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm import bpe, exact_dedup, mixing, near_dedup, quality
+from telemark.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, quality, sharding, token_files, warc
+from telemark.llm.successors import map_with_next
 from telemark.llm.tables import small_batches
 from telemark.session import table_path
 
@@ -21,6 +24,17 @@ MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {("articles",): 2.0, ("notes",): 1.0, ("articles", "en"): 3.0, ("notes", "en"): 3.0}
 ARTICLE_CHARACTERS = 2000
 
+SHARDS = [f"shard-{i:03d}" for i in range(128)]
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+#: What `exact_copy_groups` returns, in DuckDB's SQL.
+EXACT_COPY_GROUPS_SQL = """
+with texts as (select doc_id, coalesce(text, '') as text from documents)
+select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size,
+       doc_id = max(doc_id) over same as kept, sha256(text) as text_sha256
+from texts window same as (partition by text)
+"""
+
 
 def held_out(doc_id: str = "doc_id"):
     """Whether a document's label is kept for evaluation: a third of all, by checksum."""
@@ -79,3 +93,53 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return docs.select("doc_id", digests("text").alias("digest")).select("doc_id", "digest.*")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited text of it, and compare them.
+
+    The edited text has its last quarter replaced by as much of the beginning of
+    the next document. The likeness of both, and of the next document, shows how
+    far fingerprints tell a revision from another text.
+    """
+    small_batches(spark)
+
+    def compare(documents: Iterable[tuple]) -> Iterator[tuple]:
+        text, mark = None, None
+        for doc_id, own, following in documents:
+            own, following = own or "", following or ""
+            if mark is None or own is not text:
+                mark = fingerprints.fingerprint(fingerprints.paragraphs(own))
+            quarter = len(own) // 4
+            edited = own[:len(own) - quarter] + following[:quarter]
+            edited_mark = fingerprints.fingerprint(fingerprints.paragraphs(edited))
+            next_mark = fingerprints.fingerprint(fingerprints.paragraphs(following))
+            yield (doc_id, len(own), sha256(edited.encode()).hexdigest(), fingerprints.as_text(mark), fingerprints.as_text(edited_mark),
+                   fingerprints.likeness(mark, edited_mark), fingerprints.likeness(mark, next_mark))
+            text, mark = following, next_mark
+
+    return map_with_next(spark.read.parquet(table_path(data_dir, "documents")), compare,
+                         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                         "near_edited double, near_next double")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files, look every document up and read its ids back."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)) as f:
+        files = token_files.write_token_files(docs, f.read())
+    found = token_files.find_documents(files, docs)
+    return token_files.read_payloads(found).select("doc_id", "start", F.col("tokens").alias("n_tokens"), "ids_crc32")
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard that each document belongs to."""
+    return sharding.place(spark.read.parquet(table_path(data_dir, "documents")), SHARDS)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to archives and read each record's payload length, digest and type back."""
+    files = warc.write_archives(spark.read.parquet(table_path(data_dir, "pages")))
+    return warc.read_archives(files, payloads=False).where("last").select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"))

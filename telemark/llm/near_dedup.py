@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     firsts = (marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
               .join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     groups = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = firsts.select("fingerprint", "root").join(groups, "root").select("fingerprint", "component_id")
+    # Written first, so that the rows of a very common fingerprint can be spread over tasks in the join.
+    named = saved(firsts.select("fingerprint", "root").join(groups, "root").select("fingerprint", "component_id"), "groups")
     return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
