@@ -129,7 +129,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)) as f:
         files = token_files.write_token_files(docs, f.read())
     found = token_files.find_documents(files, docs)
-    return token_files.read_payloads(found).select("doc_id", "start", F.col("tokens").alias("n_tokens"), "ids_crc32")
+    return token_files.read_payloads(files, found).select("doc_id", "start", F.col("tokens").alias("n_tokens"), "ids_crc32")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:

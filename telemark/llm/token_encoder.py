@@ -15,16 +15,27 @@ _LONGEST_REMEMBERED = 40
 #: Blanks where a split before every blank would part a run of white space.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _AFTER_TEXT = re.compile(r"(?<=\S)(?= )")
-#: Parts words that are encoded together.
-_BREAK = "\r"
+#: A word and a punctuation mark, perhaps with the first word of the next line.
+_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?]?)(?:\n([^\W\d_]+)([.,;:!?]?))?")
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves; the other bytes have the
+    characters from 256 on, in order.
+    """
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
 
 
 class TextEncoder:
     """Encodes texts for byte-level BPE files that split before a word's blank.
 
-    Such files never merge bytes across a blank that follows text. So a text is
-    encoded by its words, each with the blank before it, and a word that was met
-    before is looked up. The ids equal those of the whole text.
+    Such files never merge bytes across a blank that follows text, nor letters
+    with punctuation or line breaks. So a text is encoded by its words, each with
+    the blank before it, and a word that was met before is looked up. The ids
+    equal those of the whole text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -33,30 +44,35 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._break = self._ids(_BREAK)[0]
+        #: The type of an id in `encode`'s result: two bytes where the vocabulary allows.
+        self.dtype = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self._merge, self._characters = self._tokenizer.model.tokenize, _byte_characters()
+        self._marks = {mark: self._bytes(mark) for mark in ("", ".", ",", ";", ":", "!", "?", "\n")}
         self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self._letters: dict[str, bytes] = {}
 
     def _bytes(self, text: str) -> bytes:
-        return np.array(self._ids(text), dtype="<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words together, parted by a break that is never in or beside white space."""
-        plain = [w for w in words if w and len(w) <= _LONGEST_REMEMBERED and _BREAK not in w and w.strip() == w]
-        if plain:
-            ids = np.array(self._ids(_BREAK.join(" " + w for w in plain)), dtype="<u4")
-            data, ends = ids.tobytes(), [*np.flatnonzero(ids == self._break), len(ids)]
-            start = 0
-            for word, end in zip(plain, ends, strict=True):
-                self._known[word] = data[4 * start:4 * end]
-                start = end + 1
-        for word in words.difference(plain):
-            self._known[word] = self._bytes(" " + word)
+        if not text:
+            return b""
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype).tobytes()
+
+    def _word(self, letters: str) -> bytes:
+        """The ids of a word of letters, with or without a blank before it, which is never split before merging."""
+        if letters not in self._letters:
+            tokens = self._merge(letters.encode().decode("latin-1").translate(self._characters))
+            self._letters[letters] = np.array([t.id for t in tokens], dtype=self.dtype).tobytes()
+        return self._letters[letters]
+
+    def _first_time(self, word: str) -> bytes:
+        """The ids of a blank and a word, which may hold punctuation and a line break."""
+        found = _PLAIN.fullmatch(word) if len(word) <= _LONGEST_REMEMBERED else None
+        if not found or not found[1].isalpha() or not (found[3] or "a").isalpha():
+            return self._bytes(" " + word)
+        ids = self._word(" " + found[1]) + self._marks[found[2]]
+        return ids + self._marks["\n"] + self._word(found[3]) + self._marks[found[4]] if found[3] else ids
 
     def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; none for an empty text."""
+        """The text's ids as little-endian unsigned integers of `dtype`; none for an empty text."""
         if not text:
             return b""
         if _RUN.search(text):
@@ -68,9 +84,10 @@ class TextEncoder:
         if new := set(words).difference(known):
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
+                self._letters.clear()
                 new = set(words)
-            self._learn(new)
-        return b"".join([self._bytes(first) if first else b"", *map(known.__getitem__, words)])
+            known.update((word, self._first_time(word)) for word in new)
+        return b"".join([self._bytes(first), *map(known.__getitem__, words)])
 
 
 @lru_cache(maxsize=2)

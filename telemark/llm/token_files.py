@@ -1,7 +1,7 @@
 """Token ids in binary shard files, with a minimal perfect hash index by document.
 
-Shard files hold nothing but ids, as little-endian unsigned 32-bit integers, in
-ascending order of doc_id. The index maps a doc_id to its place in constant
+Shard files hold nothing but ids, as little-endian unsigned integers of two
+bytes, or four for vocabularies that need them, in ascending order of doc_id. The index maps a doc_id to its place in constant
 time: it is split into parts by a hash of doc_id, and each part is a minimal
 perfect hash over its keys whose slots hold a fingerprint of the key, the shard
 and the place in it. The fingerprint rejects documents that were never written.
@@ -9,7 +9,7 @@ and the place in it. The fingerprint rejects documents that were never written.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -38,12 +38,14 @@ class TokenFiles:
     """A written set of shards.
 
     `shards`: shard, path, tokens_before (in earlier shards). `index`: part,
-    salt, displacements, slots. `parts` is the number of parts.
+    salt, displacements, slots. `parts` is the number of parts, `dtype` the type
+    of an id in the shard files.
     """
 
     shards: DataFrame
     index: DataFrame
     parts: int
+    dtype: str
 
 
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -64,7 +66,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF
     spark = docs.sparkSession
     small_batches(spark)
     folder = new_run_dir(spark, "token-shards")
-    end = np.array([end_id], dtype="<u4").tobytes()
+    dtype = text_encoder(tokenizer_json).dtype
+    end, size = np.array([end_id], dtype=dtype).tobytes(), np.dtype(dtype).itemsize
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, path, out, first = TaskContext.get().partitionId(), None, None, 0
@@ -76,7 +79,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF
             for text in batch["text"]:
                 data = encoder.encode(text) + end
                 out.write(data)
-                lengths.append(len(data) // 4)
+                lengths.append(len(data) // size)
             tokens = np.array(lengths, dtype=np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "shard": shard, "path": path,
                                 "first": first + np.cumsum(tokens) - tokens, "tokens": tokens})
@@ -108,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF
     firsts = keyed.groupBy("doc_id").agg(F.min(F.struct("shard", "first", "tokens")).alias("place")).select("doc_id", "place.*")
     index = saved(firsts.withColumn("part", _part(parts)).groupBy("part")
                   .applyInPandas(index_part, "part int, salt int, displacements binary, slots binary"), "token-index")
-    return TokenFiles(shards, index, parts)
+    return TokenFiles(shards, index, parts, dtype)
 
 
 def find_documents(files: TokenFiles, keys: DataFrame) -> DataFrame:
@@ -135,13 +138,14 @@ def find_documents(files: TokenFiles, keys: DataFrame) -> DataFrame:
     return found.join(files.shards, "shard").withColumn("start", F.col("tokens_before") + F.col("first")).drop("tokens_before")
 
 
-def read_payloads(found: DataFrame, summarise=crc32, column: str = "ids_crc32 bigint") -> DataFrame:
+def read_payloads(files: TokenFiles, found: DataFrame, summarise: Callable[[bytes], object] = crc32,
+                  column: str = "ids_crc32 bigint") -> DataFrame:
     """Read the ids of found documents from the shard files, in file order.
 
-    `summarise` turns a document's raw bytes into the value of `column`; with
-    `bytes` and a binary column they are returned as they are.
+    `summarise` turns a document's ids, as little-endian unsigned 32-bit integers,
+    into the value of `column`; `bytes` and a binary column return them all.
     """
-    name = column.split()[0]
+    name, dtype, size = column.split()[0], files.dtype, np.dtype(files.dtype).itemsize
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path, file = None, None
@@ -150,8 +154,9 @@ def read_payloads(found: DataFrame, summarise=crc32, column: str = "ids_crc32 bi
             for row in batch.itertuples(index=False):
                 if row.path != path:
                     path, file = row.path, open_file(row.path)
-                file.seek(4 * row.first)
-                values.append(summarise(file.read(4 * row.tokens)))
+                file.seek(size * row.first)
+                ids = np.frombuffer(file.read(size * row.tokens), dtype=dtype)
+                values.append(summarise(ids.astype("<u4").tobytes()))
             yield batch[["doc_id", "start", "tokens"]].assign(**{name: values})
 
     ordered = found.repartitionByRange("shard", "first").sortWithinPartitions("shard", "first")

@@ -20,10 +20,10 @@ def tokenizer_json():
         return f.read()
 
 
-def whole_ids(tokenizer_json):
+def whole_ids(tokenizer_json, dtype="<u4"):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes()
+    return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype=dtype).tobytes()
 
 
 def test_perfect_hash_fills_every_slot_once():
@@ -34,7 +34,7 @@ def test_perfect_hash_fills_every_slot_once():
 
 
 def test_words_encode_like_the_whole_text(tokenizer_json):
-    encoder, whole, rng = TextEncoder(tokenizer_json), whole_ids(tokenizer_json), random.Random(3)
+    encoder, whole, rng = TextEncoder(tokenizer_json), whole_ids(tokenizer_json, "<u2"), random.Random(3)
     pieces = ["a", "bc", "'s", "!", "9", "é", "漢", "🙂", " ", " ", " ", "  ", "\n", "\r", "\t", "\x1c", " ", "<|endoftext|>"]
     for text in ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(3000)] + [invented(500, 1)]:
         assert encoder.encode(text) == whole(text)
@@ -42,7 +42,7 @@ def test_words_encode_like_the_whole_text(tokenizer_json):
 
 def test_forgetting_words_changes_nothing(tokenizer_json, monkeypatch):
     monkeypatch.setattr("telemark.llm.token_encoder.REMEMBERED_WORDS", 10)
-    encoder, whole = TextEncoder(tokenizer_json), whole_ids(tokenizer_json)
+    encoder, whole = TextEncoder(tokenizer_json), whole_ids(tokenizer_json, "<u2")
     for i in range(20):
         assert encoder.encode(invented(30, i)) == whole(invented(30, i))
 
@@ -54,21 +54,22 @@ def test_documents_are_found_and_read_back(spark, tokenizer_json, monkeypatch):
     files = write_token_files(table(spark, random.Random(1).sample(rows, len(rows)), clashing=True), tokenizer_json)
     assert files.parts == 8
     found = find_documents(files, table(spark, [(i, None) for i, _ in rows] + [(5, None), (7, None), (None, None), (-3, None)]))
-    read = {r.doc_id: r for r in read_payloads(found, bytes, "ids binary").collect()}
+    read = {r.doc_id: r for r in read_payloads(files, found, bytes, "ids binary").collect()}
     whole, start = whole_ids(tokenizer_json), 0
     assert len(read) == len(rows)
     for doc_id, text in sorted(rows):
         ids = whole(text) + b"\x02\x00\x00\x00"
         assert (read[doc_id].start, read[doc_id].tokens, bytes(read[doc_id].ids)) == (start, len(ids) // 4, ids)
         start += len(ids) // 4
-    sums = {r.doc_id: r.ids_crc32 for r in read_payloads(found).collect()}
+    sums = {r.doc_id: r.ids_crc32 for r in read_payloads(files, found).collect()}
     assert sums == {i: crc32(r.ids) for i, r in read.items()}
 
 
 def test_repeated_and_missing_ids_and_empty_tables(spark, tokenizer_json):
     files = write_token_files(table(spark, [(1, "a"), (1, "b b"), (None, "c"), (2, None)]), tokenizer_json)
-    found = read_payloads(find_documents(files, table(spark, [(1, None), (2, None)]))).collect()
+    found = read_payloads(files, find_documents(files, table(spark, [(1, None), (2, None)]))).collect()
     assert {(r.doc_id, r.start, r.tokens) for r in found} == {(1, 0, 2), (2, 5, 1)} or \
         {(r.doc_id, r.start, r.tokens) for r in found} == {(1, 2, 2), (2, 7, 1)}
     empty = spark.createDataFrame([], SCHEMA)
-    assert read_payloads(find_documents(write_token_files(empty, tokenizer_json), empty)).count() == 0
+    files = write_token_files(empty, tokenizer_json)
+    assert read_payloads(files, find_documents(files, empty)).count() == 0
