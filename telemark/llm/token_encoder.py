@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: Words whose ids a process remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 40
@@ -29,6 +29,20 @@ def _byte_characters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
+class _Remembered(dict):
+    """Values of a function by its argument, worked out when first asked for; those of long ones aren't kept."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._function(key)
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = value
+        return value
+
+
 class TextEncoder:
     """Encodes texts for byte-level BPE files that split before a word's blank.
 
@@ -46,30 +60,31 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         #: The type of an id in `encode`'s result: two bytes where the vocabulary allows.
         self.dtype = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self._format = "H" if self.dtype == "<u2" else "I"
         self._merge, self._characters = self._tokenizer.model.tokenize, _byte_characters()
+        self._blank = chr(self._characters[ord(" ")])
         self._marks = {mark: self._bytes(mark) for mark in ("", ".", ",", ";", ":", "!", "?", "\n")}
-        self._known: dict[str, bytes] = {}
-        self._letters: dict[str, bytes] = {}
+        self._letters, self._words = _Remembered(self._merged), _Remembered(self._first_time)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._format}", *ids)
 
     def _bytes(self, text: str) -> bytes:
-        if not text:
-            return b""
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype).tobytes()
+        return self._packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids) if text else b""
 
-    def _word(self, letters: str) -> bytes:
+    def _merged(self, letters: str) -> bytes:
         """The ids of a word of letters, with or without a blank before it, which is never split before merging."""
-        if letters not in self._letters:
-            tokens = self._merge(letters.encode().decode("latin-1").translate(self._characters))
-            self._letters[letters] = np.array([t.id for t in tokens], dtype=self.dtype).tobytes()
-        return self._letters[letters]
+        characters = (letters.replace(" ", self._blank) if letters.isascii()
+                      else letters.encode().decode("latin-1").translate(self._characters))
+        return self._packed([token.id for token in self._merge(characters)])
 
     def _first_time(self, word: str) -> bytes:
         """The ids of a blank and a word, which may hold punctuation and a line break."""
         found = _PLAIN.fullmatch(word) if len(word) <= _LONGEST_REMEMBERED else None
         if not found or not found[1].isalpha() or not (found[3] or "a").isalpha():
             return self._bytes(" " + word)
-        ids = self._word(" " + found[1]) + self._marks[found[2]]
-        return ids + self._marks["\n"] + self._word(found[3]) + self._marks[found[4]] if found[3] else ids
+        ids = self._letters[" " + found[1]] + self._marks[found[2]]
+        return ids + self._marks["\n"] + self._letters[found[3]] + self._marks[found[4]] if found[3] else ids
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned integers of `dtype`; none for an empty text."""
@@ -80,14 +95,10 @@ class TextEncoder:
             words = [w[1:] for w in rest]
         else:
             first, *words = text.split(" ")
-        known = self._known
-        if new := set(words).difference(known):
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                self._letters.clear()
-                new = set(words)
-            known.update((word, self._first_time(word)) for word in new)
-        return b"".join([self._bytes(first), *map(known.__getitem__, words)])
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
+            self._letters.clear()
+        return b"".join([self._bytes(first), *map(self._words.__getitem__, words)])
 
 
 @lru_cache(maxsize=2)
