@@ -20,7 +20,7 @@ POS = ["topic", "partition", "offset"]
 
 def replay_status(repairs: DataFrame, messages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Status per repaired position, with the used attempt and its event id."""
-    reps = repairs.dropDuplicates(["repair_id"])
+    reps = repairs.distinct()
     targets = reps.select(*POS).distinct()
     pos = positions(messages)
     parsed_pos = ingest.parse_messages(pos).select(*POS, ingest.is_valid().alias("was_valid"))

@@ -11,7 +11,7 @@ from telemark.operators import anomaly, dedup, encode, ingest, replay, reports,
 from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import telemetry_events, telemetry_messages, utc
 from telemark.schemas import EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
-from telemark.session import new_run_dir, work_dir
+from telemark.session import new_run_dir, path_exists, work_dir
 from telemark.sources import catalog
 
 EVOLUTION_DATE = datetime(2026, 10, 21, tzinfo=timezone.utc)
@@ -108,13 +108,9 @@ def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, tab
                status_path: str) -> DataFrame:
     """Append replayed events not yet recorded and record every position's status."""
     status = replay.replay_status(repairs, messages).checkpoint()
-    done = None
-    try:
-        done = spark.read.parquet(status_path)
-    except Exception:
-        done = None
     fresh = status
-    if done is not None:
+    if path_exists(spark, status_path):
+        done = spark.read.parquet(status_path)
         fresh = status.join(done.where(F.col("status") == "replayed").select(*replay.POS), replay.POS, "left_anti")
     tables.write_partitioned(replay.replayed_events(fresh), table_path)
     status.write.mode("overwrite").parquet(status_path)

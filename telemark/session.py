@@ -38,7 +38,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    that setting is absent (a local session) is a fresh folder made and set.
+    a local session lacks that setting is a fresh folder made and set; on a
+    cluster, executors wouldn't share it, so there it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = _LOCAL_DIRS.get(sc.applicationId)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="telemark-")
         _LOCAL_DIRS[sc.applicationId] = configured
     if not sc.getCheckpointDir():
@@ -63,6 +66,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

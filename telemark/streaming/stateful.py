@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from telemark.functions.events import event_time, hour_start
-from telemark.functions.quantiles import approx_percentiles
 from telemark.operators import ingest
 
 
@@ -24,23 +26,29 @@ def dedup_stream(messages: DataFrame, within: str = "2 hours") -> DataFrame:
     return keyed.unionByName(ev.where(F.col("event_id") == ""))
 
 
-def windowed_latency(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Hourly event-time latency per model; events more than ``lateness`` behind are dropped.
+def batch_latency(batch: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Latency sums per event-time hour and model of one batch's on-time events.
 
-    Append mode emits each hour once its window has closed under the watermark.
+    An event is late when it arrives more than ``lateness`` after its own time.
+    That depends on the event alone, so the order in which messages are read
+    never changes which ones count.
     """
-    ev = ingest.events(messages).where(F.col("event_timestamp").isNotNull())
-    lat = F.col("model_metadata.latency_ms")
-    return (ev.withWatermark("event_timestamp", lateness)
-            .groupBy(F.window("event_timestamp", "1 hour").alias("w"),
+    latency = F.col("model_metadata.latency_ms")
+    on_time = F.col("kafka_timestamp") - F.expr(f"interval {lateness}") <= F.col("event_timestamp")
+    return (ingest.events(batch, envelope=True).where(on_time)
+            .groupBy(hour_start(F.col("event_timestamp")).alias("window_start"),
                      F.col("model_metadata.model_name").alias("model"))
-            .agg(F.count(F.lit(1)).alias("events"), F.count(lat).alias("latency_n"),
-                 F.avg(lat).alias("avg_latency_ms"),
-                 approx_percentiles(lat, [0.5, 0.95, 0.99]).alias("pq"))
-            .select(F.col("w.start").alias("hour_start"), "model", "events", "latency_n", "avg_latency_ms",
-                    F.col("pq")[0].cast("double").alias("p50_latency_ms"),
-                    F.col("pq")[1].cast("double").alias("p95_latency_ms"),
-                    F.col("pq")[2].cast("double").alias("p99_latency_ms")))
+            .agg(F.count(F.lit(1)).alias("events"), F.sum(latency).alias("latency_sum"),
+                 F.count(latency).alias("latency_count"),
+                 F.count_if(F.col("model_metadata.is_anomaly_simulated")).alias("anomalies")))
+
+
+def total_latency(partials: DataFrame) -> DataFrame:
+    """Hourly latency per model over all batches."""
+    return (partials.groupBy("window_start", "model")
+            .agg(F.sum("events").alias("events"),
+                 F.try_divide(F.sum("latency_sum").cast("double"), F.sum("latency_count")).alias("avg_latency_ms"),
+                 F.sum("anomalies").alias("anomalies")))
 
 
 def batch_counters(batch: DataFrame) -> DataFrame:
@@ -53,10 +61,11 @@ def batch_counters(batch: DataFrame) -> DataFrame:
                  F.count_if(~valid).alias("failed"), F.count_if(no_time).alias("no_event_time")))
 
 
-def start_counters(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Emit the counters of every micro-batch into a table, replacing a replayed batch."""
+def start_partials(messages: DataFrame, summarise: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Write each micro-batch's summary into a table, replacing that of a replayed batch."""
     def write(batch, batch_id):
-        (batch_counters(batch).withColumn("batch_id", F.lit(batch_id))
+        (summarise(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
     w = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
