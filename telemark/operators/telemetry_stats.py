@@ -191,3 +191,18 @@ def latency_slo_by_model_day(events: DataFrame, threshold_ms: int = SLO_LATENCY_
            .agg(F.count(F.lit(1)).alias("events"), F.count(lat).alias("latency_n"),
                 F.count_if(lat > threshold_ms).alias("over_slo")))
     return agg.withColumn("over_slo_share", F.try_divide(F.col("over_slo"), F.col("latency_n")).cast("double"))
+
+
+def anomaly_incidents(events: DataFrame, gap: str = "1 hour") -> DataFrame:
+    """Anomalous requests of each application, grouped into incidents.
+
+    A request belongs to the incident of the one before it if less than ``gap``
+    lies between them. The order of arrival doesn't matter.
+    """
+    model = F.col("model_metadata")
+    anomalous = events.where(model["is_anomaly_simulated"] & F.col("event_timestamp").isNotNull())
+    return (anomalous.groupBy("app_id", F.session_window("event_timestamp", gap).alias("incident"))
+            .agg(F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"),
+                 F.count(F.lit(1)).alias("anomalies"), F.size(F.collect_set(model["model_name"])).cast("bigint").alias("models"),
+                 F.max(model["latency_ms"]).cast("bigint").alias("max_latency_ms"))
+            .drop("incident"))

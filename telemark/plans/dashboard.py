@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.operators import reports, telemetry_stats as stats
+from telemark.operators import costs, reports, telemetry_stats as stats
 from telemark.plans.common import latency_events, telemetry_events
+from telemark.session import table_path
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +117,13 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_slo_by_model_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event-time day and model: requests over the latency objective and their share."""
     return stats.latency_slo_by_model_day(telemetry_events(spark, data_dir))
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per episode of anomalous requests of an application."""
+    return stats.anomaly_incidents(telemetry_events(spark, data_dir))
+
+
+def token_cost_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily token cost per application, at the prices of the time."""
+    return costs.token_cost_by_app(telemetry_events(spark, data_dir), spark.read.parquet(table_path(data_dir, "token_prices")))
