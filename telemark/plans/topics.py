@@ -6,8 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import ingest, quality, topics
-from telemark.plans.common import latency_messages, telemetry_messages
+from telemark.operators import disorder, ingest, quality, topics
+from telemark.plans.common import latency_messages, telemetry_events, telemetry_messages
 
 DEFAULT_CONSUMED_UNTIL = datetime(2026, 10, 30, 12, tzinfo=timezone.utc)
 
@@ -104,3 +104,8 @@ def strict_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level members beyond the event schema, per arrival day."""
     return quality.schema_drift_report(telemetry_messages(spark, data_dir))
+
+
+def event_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: how many events a watermark of 10 minutes, 2 hours or a day could drop."""
+    return disorder.event_disorder(telemetry_events(spark, data_dir, envelope=True))
