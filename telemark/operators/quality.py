@@ -20,7 +20,8 @@ def dead_letter_reasons(messages: DataFrame) -> DataFrame:
     text = utf8(F.col("value"))
     trimmed = F.regexp_replace(text, r"^\s+", "")
     looks_object = trimmed.startswith("{")
-    kind = F.when(looks_object, strict_json.object_kind(text))
+    # Spark evaluates a Python function for every row; other texts reach it as null, which costs no parse.
+    kind = strict_json.object_kind(F.when(looks_object, text))
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(text.rlike(r"^\s*$"), "empty")
               .when(~trimmed.startswith("{") & ~trimmed.startswith("["), "not_object")

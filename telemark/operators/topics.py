@@ -58,25 +58,25 @@ def consumer_lag(messages: DataFrame, consumed_until: datetime) -> DataFrame:
                     F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
 
 
-def duplicate_delivery(messages: DataFrame, valid_ids: DataFrame) -> DataFrame:
+def duplicate_delivery(parsed: DataFrame) -> DataFrame:
     """Per topic: redelivered rows, producer retries and repeated event ids.
 
-    ``valid_ids`` holds (topic, partition, offset, event_id) of the valid
-    events at each distinct position.
+    ``parsed`` holds messages with their parse in ``data``. Key and value are
+    shuffled as SHA-256 digests, never as payloads.
     """
-    pos = positions(messages)
-    base = (pos.groupBy("topic")
-            .agg(F.sum("copies").alias("messages"), F.count(F.lit(1)).alias("positions")))
-    payloads = (pos.groupBy("topic", "key", "value").agg(F.lit(1).alias("_"))
-                .groupBy("topic").agg(F.count(F.lit(1)).alias("payloads")))
-    ids = (valid_ids.where(F.col("event_id") != "")
-           .groupBy("topic", "event_id").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("topic").agg(F.sum(F.col("n") - 1).alias("dup_event_ids")))
-    return (base.join(payloads, "topic", "left").join(ids, "topic", "left")
-            .select("topic", "messages", "positions",
-                    (F.col("messages") - F.col("positions")).alias("redelivered"),
-                    "payloads", (F.col("positions") - F.col("payloads")).alias("retry_copies"),
-                    F.coalesce(F.col("dup_event_ids"), F.lit(0)).cast("bigint").alias("dup_event_ids")))
+    message = F.struct(F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"),
+                       F.col("data.event_id").alias("event_id"))
+    pos = (parsed.select("topic", "partition", "offset", message.alias("message"))
+           .groupBy("topic", "partition", "offset")
+           .agg(F.count(F.lit(1)).alias("copies"), F.max("message").alias("message")))
+    event_id = F.when(F.col("message.event_id") != "", F.col("message.event_id"))
+    # A struct of nulls still counts as a value, so messages without key or value are payloads too.
+    totals = pos.groupBy("topic").agg(
+        F.sum("copies").alias("messages"), F.count(F.lit(1)).alias("positions"),
+        F.count_distinct(F.struct("message.key", "message.value")).alias("payloads"),
+        (F.count(event_id) - F.count_distinct(event_id)).alias("dup_event_ids"))
+    return totals.select("topic", "messages", "positions", (F.col("messages") - F.col("positions")).alias("redelivered"),
+                         "payloads", (F.col("positions") - F.col("payloads")).alias("retry_copies"), "dup_event_ids")
 
 
 def hot_keys(messages: DataFrame, min_share: float = 0.05) -> DataFrame:

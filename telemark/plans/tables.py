@@ -106,15 +106,27 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, table_path: str,
                status_path: str) -> DataFrame:
-    """Append replayed events not yet recorded and record every position's status."""
+    """Append replayed events that the event table lacks and record every changed status.
+
+    Both tables only grow. Each step skips what is already stored, so a run
+    after a stop at any point completes the earlier one.
+    """
     status = replay.replay_status(repairs, messages).checkpoint()
-    fresh = status
+    events = replay.replayed_events(status)
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(events.schema).parquet(table_path)
+        position = ["kafka_topic", "kafka_partition", "kafka_offset"]
+        events = events.join(stored.select(*position), position, "left_anti")
+    tables.write_partitioned(events, table_path)
+
+    log = status.withColumn("recorded_at", F.current_timestamp())
+    changed = log
     if path_exists(spark, status_path):
-        done = spark.read.parquet(status_path)
-        fresh = status.join(done.where(F.col("status") == "replayed").select(*replay.POS), replay.POS, "left_anti")
-    tables.write_partitioned(replay.replayed_events(fresh), table_path)
-    status.write.mode("overwrite").parquet(status_path)
-    return spark.read.parquet(status_path)
+        last = replay.last_status(spark.read.schema(log.schema).parquet(status_path))
+        same = [log[c].eqNullSafe(last[c]) for c in replay.STATUS_COLUMNS]
+        changed = log.join(last, same, "left_anti")
+    changed.write.mode("append").parquet(status_path)
+    return replay.last_status(spark.read.schema(log.schema).parquet(status_path))
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +145,11 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_flag_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Fit on events that arrived before train_before, then score every valid message position."""
+    work_dir(utc(spark))
+    # Only what the model reads is shuffled; the checkpoint serves both the fit and the scoring.
     ev = (telemetry_events(spark, data_dir, envelope=True)
-          .dropDuplicates(["kafka_partition", "kafka_offset"]))
+          .select("kafka_partition", "kafka_offset", "kafka_timestamp", "model_metadata")
+          .dropDuplicates(["kafka_partition", "kafka_offset"]).checkpoint())
     model = anomaly.fit(ev.where(F.col("kafka_timestamp") < F.lit(train_before)))
     return (anomaly.score(model, ev)
             .select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from telemark.operators import disorder, ingest, quality, topics
 from telemark.plans.common import latency_messages, telemetry_events, telemetry_messages
+from telemark.schemas import FLAT_EVENT_SCHEMA
 
 DEFAULT_CONSUMED_UNTIL = datetime(2026, 10, 30, 12, tzinfo=timezone.utc)
 
@@ -78,17 +79,9 @@ WHERE pk.messages / tot.total >= 0.05
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: redelivered rows, producer retries and repeated event ids."""
-    tm = telemetry_messages(spark, data_dir)
-    lm = latency_messages(spark, data_dir)
-
-    def ids(messages, flat):
-        pos = topics.positions(messages)
-        ev = ingest.flat_events(pos, envelope=True) if flat else ingest.events(pos, envelope=True)
-        return ev.select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-                         F.col("kafka_offset").alias("offset"), "event_id")
-
-    return (topics.duplicate_delivery(tm, ids(tm, False))
-            .unionByName(topics.duplicate_delivery(lm, ids(lm, True))))
+    nested = ingest.parse_messages(telemetry_messages(spark, data_dir))
+    flat = ingest.parse_messages(latency_messages(spark, data_dir), FLAT_EVENT_SCHEMA)
+    return topics.duplicate_delivery(nested).unionByName(topics.duplicate_delivery(flat))
 
 
 def dead_letter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

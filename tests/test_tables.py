@@ -162,3 +162,31 @@ def test_retention_job_keeps_exactly_the_unexpired(spark, sf001):
     keep = ev.where(F.col("event_timestamp").isNull() | (F.col("event_timestamp") >= F.lit(cut)))
     want = {tuple(r[:4]): r["count"] for r in keep.groupBy("year", "month", "day", "hour").count().collect()}
     assert got == want
+
+
+def test_replay_completes_a_stopped_run(spark):
+    from telemark.plans.tables import run_replay
+    root = new_run_dir(spark, "t-replay-stop")
+    # Made-up broken messages, and two different repairs that share an id.
+    msgs = envelope(spark, ["broken", "also broken"])
+    t = dt.datetime(2026, 10, 30)
+    reps = spark.createDataFrame([(1, "t", 0, 0, 1, '{"event_id":"a"}', t), (1, "t", 0, 1, 1, '{"event_id":"b"}', t)],
+                                 "repair_id bigint, topic string, partition int, offset bigint, attempt int, "
+                                 "corrected_value string, submitted_at timestamp")
+    # A run that stopped after it had appended one event and before it recorded any status.
+    half = replay.replayed_events(replay.replay_status(reps.where("offset = 0"), msgs))
+    tables.write_partitioned(half, f"{root}/events")
+    for _ in range(2):
+        got = run_replay(spark, reps, msgs, f"{root}/events", f"{root}/status").collect()
+        assert sorted((r.offset, r.status, r.event_id) for r in got) == [(0, "replayed", "a"), (1, "replayed", "b")]
+        assert sorted(r.event_id for r in spark.read.parquet(f"{root}/events").collect()) == ["a", "b"]
+    assert spark.read.parquet(f"{root}/status").count() == 2
+
+
+def test_duplicate_delivery_counts(spark):
+    from telemark.operators import topics
+    # Offsets 0 and 1 carry the same message, offset 1 arrives twice, and two tombstones are alike.
+    msgs = envelope(spark, ['{"event_id":"a"}', '{"event_id":"a"}', '{"event_id":""}', None, None, '{"event_id":"b"}'])
+    msgs = msgs.unionByName(msgs.where("offset = 1"))
+    got = topics.duplicate_delivery(ingest.parse_messages(msgs)).first()
+    assert tuple(got) == ("t", 7, 6, 1, 4, 2, 1)
