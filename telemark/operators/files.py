@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from telemark.operators.commits import mark_expired, with_sequence
 
@@ -36,11 +36,15 @@ def file_layout(files: DataFrame) -> DataFrame:
                     *_part_cols()))
 
 
+def is_small(target_bytes: int) -> Column:
+    """Whether a data file is small enough to be worth merging."""
+    return F.col("file_size_in_bytes") < F.lit(int(target_bytes * SMALL_FILE_FRACTION))
+
+
 def plan_compaction(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES,
                     min_input_files: int = MIN_INPUT_FILES) -> DataFrame:
     """Partitions with at least min_input_files small live files, and their output file count."""
-    small = F.col("file_size_in_bytes") < F.lit(int(target_bytes * SMALL_FILE_FRACTION))
-    return (files.where(_live() & small)
+    return (files.where(_live() & is_small(target_bytes))
             .groupBy("table_name", *_part_cols())
             .agg(F.count(F.lit(1)).alias("input_files"),
                  F.sum("file_size_in_bytes").cast("bigint").alias("input_bytes"),
@@ -51,7 +55,7 @@ def plan_compaction(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES,
 
 def table_storage_summary(files: DataFrame) -> DataFrame:
     live = _live()
-    small = live & (F.col("file_size_in_bytes") < F.lit(int(TARGET_FILE_BYTES * SMALL_FILE_FRACTION)))
+    small = live & is_small(TARGET_FILE_BYTES)
     return (files.groupBy("table_name")
             .agg(F.count_if(live).alias("live_files"),
                  F.coalesce(F.sum(F.when(live, F.col("record_count"))), F.lit(0)).cast("bigint").alias("live_records"),

@@ -33,10 +33,15 @@ def cutoff(window: str, as_of: datetime) -> datetime:
     return as_of - WINDOWS[window]
 
 
-def _partition_bound(start: datetime) -> Column:
-    s = start.astimezone(timezone.utc)
-    bound = ((s.year * 100 + s.month) * 100 + s.day) * 100 + s.hour
-    return partition_key(F.col("year"), F.col("month"), F.col("day"), F.col("hour")) >= F.lit(bound)
+def hour_number(t: datetime) -> int:
+    """A time's UTC hour as the number that ``stored_hour`` gives its partition."""
+    t = t.astimezone(timezone.utc)
+    return ((t.year * 100 + t.month) * 100 + t.day) * 100 + t.hour
+
+
+def stored_hour() -> Column:
+    """The hour of a stored event's partition as one ordered number."""
+    return partition_key(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
 
 
 def since(events: DataFrame, start: datetime) -> DataFrame:
@@ -45,7 +50,7 @@ def since(events: DataFrame, start: datetime) -> DataFrame:
     The redundant bound on the calendar partition columns lets a partitioned
     event table skip whole partitions; it never drops a row the time bound keeps.
     """
-    return events.where((F.col("event_timestamp") >= F.lit(start)) & _partition_bound(start))
+    return events.where((F.col("event_timestamp") >= F.lit(start)) & (stored_hour() >= F.lit(hour_number(start))))
 
 
 def with_windows(events: DataFrame, as_of: datetime, windows: list[str] | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from telemark.operators.files import is_small, plan_compaction
+from telemark.operators.lookback import hour_number, stored_hour
 from telemark.schemas import EVENT_TABLE_SCHEMA, EVOLVED_FIELDS, PARTITION_COLUMNS, ddl
 
 
@@ -56,11 +59,8 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def write_partitioned(events: DataFrame, path: str, partition_by: list[str] = PARTITION_COLUMNS,
-                      mode: str = "append", merge_schema: bool = False) -> None:
-    w = rebalanced(events, list(partition_by)).write.mode(mode).partitionBy(*partition_by)
-    if merge_schema:
-        w = w.option("mergeSchema", "true")
-    w.parquet(path)
+                      mode: str = "append") -> None:
+    rebalanced(events, list(partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def retention_cutoff(as_of: datetime, retention_days: int) -> datetime:
@@ -74,46 +74,35 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0].data_type.rstrip("/")
 
 
-def apply_retention(spark: SparkSession, name: str, as_of: datetime, retention_days: int = 21) -> dict:
-    """Drop events older than the retention period from a partitioned catalog table.
+def apply_retention(spark: SparkSession, name: str, view: str, as_of: datetime, retention_days: int = 21) -> dict:
+    """Drop events older than the retention period from an hourly event table that is read through ``view``.
 
-    Only partitions holding an expired event change, and no data file is
-    deleted or overwritten. Wholly expired partitions are dropped from the
-    table in one ALTER TABLE statement. Partly expired ones (the hour holding
-    the cutoff) get their kept rows written to a new folder inside the table
-    location, and the partition is pointed there. The replaced files stay in
-    storage for the orphan clean-up, as replaced files do after any rewrite.
-    Events without event time are kept.
+    One statement replaces the view by one without the expired events, so
+    readers never see a half-applied policy. Storage follows: expired hours
+    are dropped from the table, and the hour that holds the cutoff gets its
+    kept rows in a new folder. No data file is deleted or overwritten; the
+    orphan clean-up finds what is left. Events without event time are kept.
     """
-    import uuid
-    cut = retention_cutoff(as_of, retention_days)
+    cut = retention_cutoff(as_of, retention_days).astimezone(timezone.utc)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {name} WHERE event_timestamp IS NULL "
+              f"OR event_timestamp >= TIMESTAMP '{cut:%Y-%m-%d %H:%M:%S.%f}+00:00'")
+
+    def partition(hour):
+        return "PARTITION (" + ", ".join(f"{c}={hour[c]}" for c in PARTITION_COLUMNS) + ")"
+
     table = spark.table(name)
-    expired = F.col("event_timestamp") < F.lit(cut)
-    affected = table.where(expired).select(*PARTITION_COLUMNS).distinct().collect()
-    if not affected:
-        return {"rewritten": 0, "dropped": 0}
-    specs = [{c: int(r[c]) for c in PARTITION_COLUMNS} for r in affected]
-    keys = spark.createDataFrame([tuple(sp[c] for c in PARTITION_COLUMNS) for sp in specs],
-                                 ", ".join(f"{c} int" for c in PARTITION_COLUMNS))
-    kept = table.join(keys, PARTITION_COLUMNS, "left_semi").where(~expired)
-    target = f"{table_location(spark, name)}/_rewrite-{uuid.uuid4().hex[:12]}"
-    rebalanced(kept, PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(target)
-    kept_specs = {tuple(int(r[c]) for c in PARTITION_COLUMNS)
-                  for r in spark.read.schema(table.schema).parquet(target)
-                  .select(*PARTITION_COLUMNS).distinct().collect()}
-
-    def spec_sql(sp):
-        return "PARTITION (" + ", ".join(f"{c}={sp[c]}" for c in PARTITION_COLUMNS) + ")"
-
-    for sp in specs:
-        if tuple(sp[c] for c in PARTITION_COLUMNS) in kept_specs:
-            folder = "/".join(f"{c}={sp[c]}" for c in PARTITION_COLUMNS)
-            spark.sql(f"ALTER TABLE {name} {spec_sql(sp)} SET LOCATION '{target}/{folder}'")
-    dropped = [sp for sp in specs if tuple(sp[c] for c in PARTITION_COLUMNS) not in kept_specs]
-    if dropped:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(spec_sql(sp) for sp in dropped)}")
+    expired = table.where(stored_hour() < F.lit(hour_number(cut))).select(*PARTITION_COLUMNS).distinct().collect()
+    cut_hour = table.where(stored_hour() == F.lit(hour_number(cut)))
+    rewritten = not cut_hour.where(F.col("event_timestamp") < F.lit(cut)).isEmpty()
+    if rewritten:
+        folder = f"{table_location(spark, name)}/_rewrite-{uuid.uuid4().hex[:12]}"
+        cut_hour.where(F.col("event_timestamp") >= F.lit(cut)).drop(*PARTITION_COLUMNS).write.parquet(folder)
+        hour = {"year": cut.year, "month": cut.month, "day": cut.day, "hour": cut.hour}
+        spark.sql(f"ALTER TABLE {name} {partition(hour)} SET LOCATION '{folder}'")
+    if expired:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(partition, expired))}")
     spark.catalog.refreshTable(name)
-    return {"rewritten": len(specs) - len(dropped), "dropped": len(dropped)}
+    return {"rewritten": int(rewritten), "dropped": len(expired)}
 
 
 def relayout(events: DataFrame, path: str, partition_by: list[str] = ("year", "month", "day")) -> DataFrame:
@@ -143,18 +132,22 @@ def compact_table(spark: SparkSession, path: str, out_path: str, target_bytes: i
                   min_input_files: int = 5) -> DataFrame:
     """Rewrite each partition the bin-pack plan selects into its planned number of files.
 
-    The rewrite goes to ``out_path``, a separate location; the source table is
-    untouched and every row is kept as it is. Returns the plan.
+    Only the small files that the plan counts are rewritten; those near the
+    target size stay as they are. The rewrite goes to ``out_path``, a separate
+    location; the source table is untouched and every row is kept as it is.
+    Returns the plan.
     """
-    from telemark.operators.files import plan_compaction
-    plan = plan_compaction(file_metadata(spark, path), target_bytes, min_input_files)
+    files = file_metadata(spark, path)
+    plan = plan_compaction(files, target_bytes, min_input_files)
+    planned = plan.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS], "output_files")
+    same = [F.col(f"partition.{c}").eqNullSafe(F.col(f"_p_{c}")) for c in PARTITION_COLUMNS]
+    inputs = (files.where(is_small(target_bytes)).join(planned, same)
+              .select(F.col("file_path").alias("_input"), "output_files"))
     df = spark.read.parquet(path)
-    p = plan.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS], "output_files")
-    same = [df[c].eqNullSafe(p[f"_p_{c}"]) for c in PARTITION_COLUMNS]
-    chosen = df.join(p, same, "inner").drop(*[f"_p_{c}" for c in PARTITION_COLUMNS])
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("output_files"))
-    (chosen.withColumn("_file", spread).repartition(*PARTITION_COLUMNS, "_file")
-     .drop("_file", "output_files")
+    spread = F.pmod(F.xxhash64(*df.columns), F.col("output_files"))
+    (df.select("*", F.col("_metadata.file_path").alias("_input")).join(inputs, "_input")
+     .withColumn("_file", spread).repartition(*PARTITION_COLUMNS, "_file")
+     .select(*df.columns)
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(out_path))
     return plan
 
@@ -173,7 +166,6 @@ def commits_from_ingest(events: DataFrame, table_name: str = "events") -> DataFr
     total. It shows appends only and offers no time travel; a catalog with
     its own snapshots relation can pass that instead.
     """
-    from pyspark.sql import Window
     per = (events.select("ingested_at", F.col("_metadata.file_path").alias("file_path"))
            .groupBy("ingested_at")
            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("file_path").alias("files")))

@@ -60,8 +60,10 @@ def merge_schema_append(spark: SparkSession, data_dir: str, split: datetime = EV
             "kafka_topic", "kafka_partition", "kafka_offset", "kafka_key")
 
     tables.write_partitioned(batch(ingest.EVENT_SCHEMA, before), path)
-    tables.write_partitioned(batch(EVOLVED_EVENT_SCHEMA, ~before), path, merge_schema=True)
-    table = spark.read.option("mergeSchema", "true").parquet(path)
+    wider = batch(EVOLVED_EVENT_SCHEMA, ~before)
+    tables.write_partitioned(wider, path)
+    # The wider schema is known, so no file footer has to be read for it.
+    table = spark.read.schema(wider.schema).parquet(path)
     return (table.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("model_version").isNotNull()).alias("with_model_version")))
@@ -80,8 +82,8 @@ def row_retention(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     """Rows per remaining partition after dropping events past the retention period."""
     work_dir(spark)
     name = _ingested_table(spark, data_dir, "retention")
-    tables.apply_retention(spark, name, as_of, retention_days)
-    return spark.table(name).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    tables.apply_retention(spark, name, f"{name}_current", as_of, retention_days)
+    return spark.table(f"{name}_current").groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def partition_relayout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,26 @@ def test_retention_rewrites_only_affected_partitions(spark):
     payloads = [json.dumps({"event_id": str(i), "timestamp": t}) for i, t in enumerate(texts)]
     tables.append_to_table(spark, n, ingest.events(envelope(spark, payloads)))
     as_of = dt.datetime(2026, 10, 31, 0, 15, tzinfo=UTC)  # cutoff 2026-10-10 00:15
-    tables.apply_retention(spark, n, as_of, 21)
-    got = sorted((r.event_id for r in spark.table(n).collect()))
-    assert got == ["3", "4", "5"]
+    assert tables.apply_retention(spark, n, f"{n}_current", as_of, 21) == {"rewritten": 0, "dropped": 2}
+    for t in (n, f"{n}_current"):
+        assert sorted(r.event_id for r in spark.table(t).collect()) == ["3", "4", "5"]
+    # A later cutoff, between the two events of one hour.
+    tables.append_to_table(spark, n, ingest.events(envelope(spark, ['{"event_id":"6","timestamp":"2026-10-10T00:50:00Z"}'])))
+    later = as_of + dt.timedelta(minutes=30)
+    assert tables.apply_retention(spark, n, f"{n}_current", later, 21) == {"rewritten": 1, "dropped": 0}
+    for t in (n, f"{n}_current"):
+        assert sorted(r.event_id for r in spark.table(t).collect()) == ["4", "5", "6"]
+
+
+def test_compaction_leaves_large_files_alone(spark):
+    root = new_run_dir(spark, "t-compact-large")
+    schema = "data string, year int, month int, day int, hour int"
+    for text in ["a", "b", "c", "".join(chr(33 + i * i % 89) + str(i) for i in range(20000))]:
+        (spark.createDataFrame([(text, 2026, 10, 1, 0)], schema).write.mode("append")
+         .partitionBy("year", "month", "day", "hour").parquet(f"{root}/t"))
+    plan = tables.compact_table(spark, f"{root}/t", f"{root}/c", target_bytes=20000, min_input_files=3).collect()
+    assert [(p.input_files, p.output_files) for p in plan] == [(3, 1)]
+    assert sorted(r.data for r in spark.read.parquet(f"{root}/c").collect()) == ["a", "b", "c"]
 
 
 def test_relayout_keeps_every_row(spark, sf001):
