@@ -122,6 +122,29 @@ def missing_files(objects: DataFrame, files: DataFrame, commits: DataFrame) -> D
             .select("table_name", "path", "kind", "live"))
 
 
+def rollback_changes(files: DataFrame, commits: DataFrame, objects: DataFrame, target: datetime) -> DataFrame:
+    """Data files that would come back or drop out if every table went back to its state at ``target``.
+
+    A file is live from its adding commit up to its removing one; commits the
+    history no longer lists count as older than ``target``. Files of `files` that
+    are live in both states, or in neither, are left out. Nothing is changed.
+    """
+    later = commits.where(F.col("committed_at") > F.lit(target)).select("snapshot_id")
+    marked = files
+    for side in ("added", "deleted"):
+        marked = marked.join(later.select(F.col("snapshot_id").alias(f"{side}_snapshot_id"), F.lit(True).alias(f"{side}_later")),
+                             f"{side}_snapshot_id", "left")
+    was_live = F.col("added_later").isNull() & (_live() | F.col("deleted_later").isNotNull())
+    changed = marked.where(was_live != _live()).select(
+        "table_name", "file_path", F.when(_live(), "dropped").otherwise("restored").alias("change"), "record_count")
+    targets = (commits.where(F.col("committed_at") <= F.lit(target)).groupBy("table_name")
+               .agg(F.max_by("snapshot_id", F.struct("committed_at", "snapshot_id")).alias("target_snapshot_id")))
+    stored = objects.select(F.col("path").alias("file_path"), F.lit(True).alias("stored"))
+    return (changed.join(stored, "file_path", "left").join(targets, "table_name", "left")
+            .select("table_name", "file_path", "change", "record_count", F.col("stored").isNotNull().alias("in_storage"),
+                    "target_snapshot_id"))
+
+
 def table_location(path) -> F.Column:
     """A table's root: the path prefix before '/data/' or '/metadata/'."""
     return F.regexp_extract(path, r"^(.*?)/(data|metadata)/", 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,6 +11,8 @@ from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import utc
 from telemark.sources import catalog
 
+ROLLBACK_TARGET = datetime(2026, 10, 30, tzinfo=timezone.utc)
+
 
 def _snapshots(spark, data_dir):
     return catalog.snapshots(utc(spark), data_dir)
@@ -228,6 +230,28 @@ FROM table_snapshots WHERE manifest_list NOT IN (SELECT path FROM storage_object
 """
 
 
+def rollback_preview(spark: SparkSession, data_dir: str, target: datetime = ROLLBACK_TARGET) -> DataFrame:
+    """Files that rolling every table back to an earlier time would restore or drop, and the commit to return to."""
+    return Fi.rollback_changes(_files(spark, data_dir), _snapshots(spark, data_dir), _objects(spark, data_dir), target)
+
+
+ROLLBACK_PREVIEW_SQL = """
+WITH f AS (SELECT *, deleted_snapshot_id IS NULL AS live_now,
+                  NOT EXISTS (SELECT 1 FROM table_snapshots s WHERE s.snapshot_id = added_snapshot_id
+                              AND s.committed_at > TIMESTAMPTZ '2026-10-30 00:00:00+00')
+                  AND (deleted_snapshot_id IS NULL
+                       OR EXISTS (SELECT 1 FROM table_snapshots s WHERE s.snapshot_id = deleted_snapshot_id
+                                  AND s.committed_at > TIMESTAMPTZ '2026-10-30 00:00:00+00')) AS live_then
+           FROM table_files)
+SELECT table_name, file_path, CASE WHEN live_now THEN 'dropped' ELSE 'restored' END AS change, record_count,
+       file_path IN (SELECT path FROM storage_objects) AS in_storage,
+       (SELECT s.snapshot_id FROM table_snapshots s
+        WHERE s.table_name = f.table_name AND s.committed_at <= TIMESTAMPTZ '2026-10-30 00:00:00+00'
+        ORDER BY s.committed_at DESC, s.snapshot_id DESC LIMIT 1) AS target_snapshot_id
+FROM f WHERE live_now <> live_then
+"""
+
+
 MAINTENANCE_STEPS = ["compact", "expire", "orphans"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemark.operators import ingest
@@ -26,6 +28,11 @@ def utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def new_table_name(prefix: str) -> str:
+    """A catalog table name that no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
 def telemetry_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(utc(spark), table_path(data_dir, TELEMETRY))
 

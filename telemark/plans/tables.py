@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import anomaly, dedup, encode, ingest, replay, reports, tables
+from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, replay, reports, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
-from telemark.plans.common import telemetry_events, telemetry_messages, utc
+from telemark.plans.common import new_table_name, telemetry_events, telemetry_messages, utc
 from telemark.schemas import EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
 from telemark.session import new_run_dir, path_exists, work_dir
 from telemark.sources import catalog
@@ -18,14 +17,10 @@ EVOLUTION_DATE = datetime(2026, 10, 21, tzinfo=timezone.utc)
 TRAIN_BEFORE = datetime(2026, 10, 24, tzinfo=timezone.utc)
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
 def evolved_table(spark: SparkSession, data_dir: str) -> str:
     """Create the event table, add the evolved columns if missing, ingest the wider events."""
     root = new_run_dir(utc(spark), "evolved")
-    name = _table_name("telemetry_events")
+    name = new_table_name("telemetry_events")
     tables.create_event_table(spark, name, f"{root}/events")
     tables.add_missing_columns(spark, name)
     tables.add_missing_columns(spark, name)
@@ -71,7 +66,7 @@ def merge_schema_append(spark: SparkSession, data_dir: str, split: datetime = EV
 
 def _ingested_table(spark: SparkSession, data_dir: str, prefix: str) -> str:
     root = new_run_dir(utc(spark), prefix)
-    name = _table_name(prefix)
+    name = new_table_name(prefix)
     tables.create_event_table(spark, name, f"{root}/events")
     tables.append_to_table(spark, name, telemetry_events(spark, data_dir))
     return name
@@ -106,6 +101,19 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("timestamp"), "copies"))
 
 
+def dashboard_table_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Daily summary table after the topic was applied to it in batches, by time of arrival."""
+    path = f"{new_run_dir(utc(spark), 'summary')}/daily"
+    messages = telemetry_messages(spark, data_dir)
+    arrival = F.unix_micros("timestamp")
+    first, last = messages.agg(F.coalesce(F.min(arrival), F.lit(0)), F.coalesce(F.max(arrival), F.lit(0))).first()
+    step = (last - first) // batches + 1
+    for start in range(first, last + 1, step):
+        arrived = F.col("timestamp").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + step - 1)))
+        daily_summary.apply_batch(ingest.events(messages.where(arrived)), path, batch=start)
+    return daily_summary.read_summary(spark, path)
+
+
 def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, table_path: str,
                status_path: str) -> DataFrame:
     """Append replayed events that the event table lacks and record every changed status.

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.operators import disorder, ingest, quality, topics
+from telemark.operators import backlog, disorder, ingest, quality, topics
 from telemark.plans.common import latency_messages, telemetry_events, telemetry_messages
 from telemark.schemas import FLAT_EVENT_SCHEMA
 
@@ -99,6 +99,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift_report(telemetry_messages(spark, data_dir))
 
 
+def backpressure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a consumer with a fifth of spare capacity falls behind each topic partition, how far, and until when."""
+    return backlog.backlog_episodes(telemetry_messages(spark, data_dir).unionByName(latency_messages(spark, data_dir)))
+
+
 def event_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: how many events a watermark of 10 minutes, 2 hours or a day could drop."""
     return disorder.event_disorder(telemetry_events(spark, data_dir, envelope=True))

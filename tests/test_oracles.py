@@ -18,6 +18,7 @@ CASES = [
     (catalog.expired_files, catalog.EXPIRED_FILES_SQL),
     (catalog.orphan_files, catalog.ORPHAN_FILES_SQL),
     (catalog.missing_files, catalog.MISSING_FILES_SQL),
+    (catalog.rollback_preview, catalog.ROLLBACK_PREVIEW_SQL),
     (topics.topic_partition_stats, topics.TOPIC_PARTITION_STATS_SQL),
     (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
     (topics.hot_key_report, topics.HOT_KEY_REPORT_SQL),
