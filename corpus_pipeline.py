@@ -37,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents of each domain, language and source to their target weights."""
-    chosen = mixing.mix(jobs.with_domain(docs), jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, MIX_SHARE).where("times > 0")
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    return mixing.rows_taken(docs, mixing.mix(jobs.with_domain(docs), jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, MIX_SHARE))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -97,6 +97,18 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay, with all their columns."""
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """One row of `docs` for each different text, with all its columns.
+
+    Of rows that repeat both doc_id and text any one stays.
+    """
+    kept = saved(exact_copies(docs).where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows")), "kept-texts")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
+
+    def rows_of(texts: DataFrame) -> DataFrame:
+        return docs.join(texts, docs["doc_id"].eqNullSafe(texts["doc_id"]) & (digest == texts["text_sha256"]), "left_semi")
+
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return rows_of(kept)
+    one_each = rows_of(repeated).withColumn("_text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return rows_of(kept.where("rows = 1")).unionByName(one_each)

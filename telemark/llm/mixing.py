@@ -105,7 +105,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
         sized.where("n_tokens = 0").select(*columns, F.lit(0).alias("times")))
 
 
-def mixed(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share: float, seed: int = 0) -> DataFrame:
-    """The rows of `docs` that a mix without repetition takes, with all their columns."""
-    chosen = mix(docs, levels, weights, share, seed=seed).where("times > 0").select(F.col("doc_id").alias("taken_doc_id")).distinct()
+def rows_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of `docs` that a plan made by `mix` takes at least once, with all their columns."""
+    chosen = plan.where("times > 0").select(F.col("doc_id").alias("taken_doc_id")).distinct()
     return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["taken_doc_id"]), "left_semi")

@@ -45,3 +45,11 @@ def test_kept_documents_have_all_columns(spark):
     kept = without_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
+
+
+def test_every_text_stays_once(spark):
+    rows = odd_rows() + [(5, "two"), (30, "two"), (None, "three"), (None, "three"), (31, None), (31, "")]
+    kept = without_copies(table(spark, rows, clashing=True)).collect()
+    assert sorted(r.text or "" for r in kept) == sorted({t or "" for _, t, *_ in rows})
+    assert {(r.doc_id, r.text or "") for r in kept} == {(i, t) for t in {t or "" for _, t, *_ in rows}
+                                                        for i in [max((j for j, u, *_ in rows if j and (u or "") == t), default=None)]}

@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from telemark.llm.mixing import mix, mixed
+from telemark.llm.mixing import mix, rows_taken
 from tests.llm.rows import SCHEMA, invented, odd_rows, table
 
 LEVELS = ["lang", "source"]
@@ -44,5 +44,7 @@ def test_odd_rows_and_weights(spark):
     assert len(found) == len(rows)
     assert {r.doc_id for r in found if r.times} == {11}
     assert mix(spark.createDataFrame([], SCHEMA), LEVELS, {}).count() == 0
-    kept = mixed(table(spark, rows, clashing=True), LEVELS, {}, 1.0)
+    docs = table(spark, rows, clashing=True)
+    kept = rows_taken(docs, mix(docs, LEVELS, {}))
+    assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, t, *_ in rows if t and t.strip()}
