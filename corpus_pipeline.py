@@ -14,10 +14,6 @@ from telemark.llm import bpe, exact_dedup, jobs, mixing, near_dedup, quality
 from telemark.llm.tables import saved, small_batches
 from telemark.session import table_path
 
-#: Share of the remaining tokens that the mix takes; the rest is what sources
-#: hold beyond their target weights.
-MIX_SHARE = 0.75
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores under 0.5."""
@@ -36,8 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents of each domain, language and source to their target weights."""
-    return mixing.rows_taken(docs, mixing.mix(jobs.with_domain(docs), jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, MIX_SHARE))
+    """Take documents of each domain, language and source to their target weights.
+
+    The mix is as large as `docs`. A document that is taken for several epochs
+    becomes as many equal rows; only sources above their target lose documents.
+    """
+    key = F.xxhash64("doc_id", "text")  # tells rows apart that repeat or lack a doc_id
+    plan = mixing.mix(jobs.with_domain(docs).withColumn("doc_id", key), jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, max_epochs=jobs.MIX_EPOCHS)
+    return mixing.rows_taken(docs, plan, key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from telemark.session import table_path
 #: Branches of the training mix; what isn't listed weighs 1 among its siblings.
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {("articles",): 2.0, ("notes",): 1.0, ("articles", "en"): 3.0, ("notes", "en"): 3.0}
+MIX_EPOCHS = 4
 ARTICLE_CHARACTERS = 2000
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -75,7 +76,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document goes into a training mix as large as the corpus, four times at most."""
     docs = with_domain(spark.read.parquet(table_path(data_dir, "documents")))
-    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, max_epochs=4)
+    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, max_epochs=MIX_EPOCHS)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

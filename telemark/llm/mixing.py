@@ -105,7 +105,12 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
         sized.where("n_tokens = 0").select(*columns, F.lit(0).alias("times")))
 
 
-def rows_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs` that a plan made by `mix` takes at least once, with all their columns."""
-    chosen = plan.where("times > 0").select(F.col("doc_id").alias("taken_doc_id")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["taken_doc_id"]), "left_semi")
+def rows_taken(docs: DataFrame, plan: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of `docs` as often as a plan made by `mix` takes them, with all their columns.
+
+    `key` is what the plan has as doc_id, the column doc_id by default. Rows that
+    share a key are all taken as often as the one taken most.
+    """
+    chosen = plan.where("times > 0").groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("times").alias("taken_times"))
+    return (docs.join(chosen, (docs["doc_id"] if key is None else key).eqNullSafe(F.col("taken_key")))
+            .withColumn("taken_times", F.explode(F.sequence(F.lit(1), "taken_times"))).drop("taken_key", "taken_times"))
