@@ -1,7 +1,7 @@
 """Document fingerprints by a homomorphic multiset hash of paragraphs.
 
 Every paragraph is hashed to a wide vector; a document's fingerprint is the sum
-of its paragraphs' vectors, lane by lane modulo 2 ** 16. So the order of the
+of its paragraphs' vectors, lane by lane modulo 2 ** 32. So the order of the
 paragraphs doesn't matter, and adding or removing one is one vector addition.
 
 The first lanes are uniform: they agree only for equal multisets of paragraphs.
@@ -30,12 +30,12 @@ def paragraphs(text: str | None) -> list[str]:
 
 def fingerprint(parts: list[str]) -> np.ndarray:
     """The sum of the vectors of these paragraphs."""
-    result = np.zeros(LANES, dtype=np.uint16)
+    result = np.zeros(LANES, dtype=np.uint32)
     if not parts:
         return result
     data = [p.encode() for p in parts]
-    exact = np.frombuffer(b"".join(shake_128(p).digest(2 * EXACT_LANES) for p in data), dtype="<u2")
-    result[:EXACT_LANES] = exact.reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64) % 2 ** 16
+    exact = np.frombuffer(b"".join(shake_128(p).digest(4 * EXACT_LANES) for p in data), dtype="<u4")
+    result[:EXACT_LANES] = exact.reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64) % 2 ** 32
     words = [p.split() for p in data]
     hashes = np.fromiter(map(crc32, chain.from_iterable(words)), dtype=np.uint64)
     if len(hashes):
@@ -47,7 +47,7 @@ def fingerprint(parts: list[str]) -> np.ndarray:
         lanes = ((pairs >> np.uint64(40)) % np.uint64(LIKENESS_LANES)).astype(np.int64)
         signs = 1.0 - 2.0 * (pairs >> np.uint64(63)).astype(np.float64)
         counts = np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64)
-        result[EXACT_LANES:] = counts % 2 ** 16
+        result[EXACT_LANES:] = counts % 2 ** 32
     return result
 
 
@@ -60,16 +60,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """1 for equal fingerprints, else the cosine of their counted lanes, 0 at least."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (v[EXACT_LANES:].astype(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[EXACT_LANES:].astype(np.int32).astype(np.float64) for v in (a, b))
     norms = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / norms))) if norms else 0.0
 
 
 def as_text(document: np.ndarray) -> str:
     """A fingerprint as text, for storing and comparing."""
-    return b64encode(document.astype("<u2").tobytes()).decode()
+    return b64encode(document.astype("<u4").tobytes()).decode()
 
 
 def from_text(stored: str) -> np.ndarray:
     """The fingerprint that `as_text` wrote."""
-    return np.frombuffer(b64decode(stored), dtype="<u2").astype(np.uint16)
+    return np.frombuffer(b64decode(stored), dtype="<u4").astype(np.uint32)
