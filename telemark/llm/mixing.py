@@ -4,7 +4,8 @@ Documents hang in a tree, for instance domain, language, source. Weights pass a
 token budget down the tree. A branch that has too few tokens for its share
 leaves the rest to its siblings, in proportion to their weights; only what all
 siblings together cannot take goes to the branches above. Each leaf then gives
-whole seeded epochs of its documents and a token-prefix of the next one.
+whole seeded epochs of its documents and a token-prefix of the next one. The
+prefix ends where it is nearest to the budget, before or after a document.
 """
 
 from __future__ import annotations
@@ -91,17 +92,21 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
                  .select(leaf, F.floor(budget / F.col("leaf_tokens")).cast("int").alias("epochs"),
                          (budget % F.col("leaf_tokens")).alias("prefix")), "leaf-plan")
 
-    # Every document has a place in the random order of its leaf's last epoch.
+    # Every document has a place in the random order of its leaf's last epoch. One of more
+    # than twice the prefix would always miss it by more than an empty prefix does, so it
+    # has no part in the sums and doesn't end the prefix for those behind it.
     order = F.xxhash64("doc_id", F.col("epochs") + F.lit(seed))
     placed = (sized.where("n_tokens > 0").join(plan, leaf).withColumn("place", order)
-              .withColumn("part", F.floor(F.col("place") / F.lit(2 ** 64 // ORDER_PARTS)).cast("int")))
-    parts = placed.groupBy(leaf, "part").agg(F.sum("n_tokens").alias("part_tokens"))
+              .withColumn("part", F.floor(F.col("place") / F.lit(2 ** 64 // ORDER_PARTS)).cast("int"))
+              .withColumn("counted", F.when(F.col("n_tokens") <= 2 * F.col("prefix"), F.col("n_tokens")).otherwise(0)))
+    parts = placed.groupBy(leaf, "part").agg(F.sum("counted").alias("part_tokens"))
     earlier = Window.partitionBy(leaf).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(leaf, "part", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)).alias("tokens_before"))
     within = Window.partitionBy(leaf, "part").orderBy("place", "doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    taken = placed.join(starts, [leaf, "part"]).withColumn("tokens_up_to", F.col("tokens_before") + F.sum("n_tokens").over(within))
+    taken = placed.join(starts, [leaf, "part"]).withColumn("tokens_up_to", F.col("tokens_before") + F.sum("counted").over(within))
+    nearer = (F.col("counted") > 0) & (F.col("tokens_up_to") - F.col("counted") / 2 <= F.col("prefix"))
     columns = ["doc_id", *levels, "n_tokens"]
-    return taken.select(*columns, (F.col("epochs") + (F.col("tokens_up_to") <= F.col("prefix")).cast("int")).alias("times")).unionByName(
+    return taken.select(*columns, (F.col("epochs") + nearer.cast("int")).alias("times")).unionByName(
         sized.where("n_tokens = 0").select(*columns, F.lit(0).alias("times")))
 
 

@@ -37,6 +37,15 @@ def test_epochs_repeat_whole_sources_then_a_prefix(spark):
     assert sorted(result.collect()) != sorted(other.collect())
 
 
+def test_long_documents_leave_no_gap(spark):
+    def total(sizes, share):
+        rows = [(i, "word " * n, "en", "s") for i, n in enumerate(sizes)]
+        return [taken(mix(table(spark, rows), LEVELS, {}, share=share, seed=seed))["en", "s"] for seed in range(3)]
+
+    assert total([1000], 0.9) == [1000] * 3
+    assert total([1000] + [1] * 200, 0.1) == [120] * 3
+
+
 def test_odd_rows_and_weights(spark):
     rows = odd_rows()
     result = mix(table(spark, rows), LEVELS, {("en", "s"): 0.0, (None,): 2.0})
