@@ -20,9 +20,19 @@ from telemark.llm.tables import saved
 ORDER_PARTS = 4096
 
 
+#: Characters of scripts that put no blanks between words: Thai to Myanmar, Khmer, Tai,
+#: Balinese, Kana, Bopomofo, Han, Yi and Javanese.
+UNSPACED = (r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}\x{3005}-\x{312F}\x{31A0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{A4CF}\x{A980}-\x{A9DF}\x{AA60}-\x{AADF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}")
+
+
 def words(text: str = "text") -> Column:
-    """Number of words, the default measure of a text's tokens."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
+    """Number of words, the default measure of a text's tokens.
+
+    In scripts without blanks between words, each character counts as one.
+    """
+    # The first repetition only saves time: it takes most letters by one comparison.
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(rf"\S[!-\x{{DFF}}]*+[^\s{UNSPACED}]*+")).cast("bigint")
 
 
 def _path(levels: list[str], depth: int) -> Column:

@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from telemark.llm.mixing import mix, rows_taken
+from telemark.llm.mixing import mix, rows_taken, words
 from tests.llm.rows import SCHEMA, invented, odd_rows, table
 
 LEVELS = ["lang", "source"]
@@ -46,6 +46,12 @@ def test_long_documents_leave_no_gap(spark):
     assert total([1000] + [1] * 200, 0.1) == [120] * 3
 
 
+def test_scripts_without_blanks_count_by_character(spark):
+    texts = {"two words, really": 3, " Größe\n это\tκαι 한국어 문장 ": 5, "漢字かな交じり文": 8, "ภาษาไทย": 7, "see 東京 2024": 4, "𠀀𠀁": 2, "": 0, None: 0}
+    found = table(spark, list(enumerate(texts))).select("text", words()).collect()
+    assert {t: n for t, n in found} == texts
+
+
 def test_odd_rows_and_weights(spark):
     rows = odd_rows()
     result = mix(table(spark, rows), LEVELS, {("en", "s"): 0.0, (None,): 2.0})
