@@ -1,7 +1,7 @@
 """Ready-made corpus jobs of (spark, data_dir) over the stored tables.
 
 They read `documents` (doc_id, text, lang, source), `labels` (doc_id, quality)
-and `pages` (page_id, html) from `<data_dir>/<table>.parquet`.
+`pages` (page_id, html) and `embeddings` (vec_id, label, embedding) from `<data_dir>/<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, quality, sharding, token_files, warc
+from telemark.llm import bpe, exact_dedup, fingerprints, hard_negatives, mixing, near_dedup, phrases, quality, secret_scan, sharding, token_files, warc
 from telemark.llm.successors import map_with_next
 from telemark.llm.tables import small_batches
 from telemark.session import table_path
@@ -133,6 +133,44 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_payloads(files, found).select("doc_id", "start", F.col("tokens").alias("n_tokens"), "ids_crc32")
 
 
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, over all documents."""
+    return phrases.collocations(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def training_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth row of `embeddings` (vec_id, label, embedding).
+
+    Each seventh row passes for one of the next label, as mislabelled rows are what makes
+    mining hard. Components are compared in steps of 1/256; rows with one that is null or
+    not finite take no part.
+    """
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256)))
+    return hard_negatives.hard_negatives(rows.select("vec_id", label.alias("label"), steps.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: finds of each pattern, their digest, and all spans.
+
+    Spans are written as kind:start:end, joined by commas. The digest covers those of the
+    patterns alone, so it only changes with the text.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    found = docs.select("doc_id", secret_scan.secret_spans(spark, secret_scan.fit_secrets(docs)).alias("found"))
+
+    def of(*kinds: str):
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    *patterns, _ = secret_scan.KINDS
+    return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in patterns),
+                        F.sha2(written(of(*patterns)), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard that each document belongs to."""
     return sharding.place(spark.read.parquet(table_path(data_dir, "documents")), SHARDS)
