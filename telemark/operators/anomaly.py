@@ -28,7 +28,11 @@ def features(events: DataFrame) -> DataFrame:
         F.col("model_metadata.is_anomaly_simulated").cast("double").alias("label"))
 
 
-def fit(train: DataFrame) -> PipelineModel:
+def fit(train: DataFrame) -> PipelineModel | None:
+    """The fitted model, or None if no event is labelled."""
+    labelled = features(train).where(F.col("label").isNotNull())
+    if labelled.isEmpty():
+        return None
     stages = [
         StringIndexer(inputCols=["f_model", "f_provider"], outputCols=["i_model", "i_provider"],
                       handleInvalid="keep"),
@@ -38,10 +42,13 @@ def fit(train: DataFrame) -> PipelineModel:
                                    "o_model", "o_provider"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-4),
     ]
-    return Pipeline(stages=stages).fit(features(train).where(F.col("label").isNotNull()))
+    return Pipeline(stages=stages).fit(labelled)
 
 
-def score(model: PipelineModel, events: DataFrame, threshold: float = 0.5) -> DataFrame:
+def score(model: PipelineModel | None, events: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Events with score and predicted; without a model nothing counts as an anomaly, so every score is 0."""
+    if model is None:
+        return events.withColumns({"score": F.lit(0.0), "predicted": F.lit(False)})
     scored = model.transform(features(events))
     p = vector_to_array(F.col("probability"))[1]
     return scored.withColumn("score", p).withColumn("predicted", F.col("score") >= threshold)

@@ -193,16 +193,42 @@ def latency_slo_by_model_day(events: DataFrame, threshold_ms: int = SLO_LATENCY_
     return agg.withColumn("over_slo_share", F.try_divide(F.col("over_slo"), F.col("latency_n")).cast("double"))
 
 
-def anomaly_incidents(events: DataFrame, gap: str = "1 hour") -> DataFrame:
+#: Minutes of event time whose anomalies are ordered together; it splits an application that sends very many.
+INCIDENT_BLOCK_MINUTES = 10
+
+
+def anomaly_incidents(events: DataFrame, gap: str = "1 hour", block_minutes: int = INCIDENT_BLOCK_MINUTES) -> DataFrame:
     """Anomalous requests of each application, grouped into incidents.
 
     A request belongs to the incident of the one before it if less than ``gap``
-    lies between them. The order of arrival doesn't matter.
+    lies between them. The order of arrival doesn't matter. Requests are only
+    ordered within blocks of event time; what lies before a block comes from one
+    row for each of the application's blocks.
     """
-    model = F.col("model_metadata")
-    anomalous = events.where(model["is_anomaly_simulated"] & F.col("event_timestamp").isNotNull())
-    return (anomalous.groupBy("app_id", F.session_window("event_timestamp", gap).alias("incident"))
-            .agg(F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"),
-                 F.count(F.lit(1)).alias("anomalies"), F.size(F.collect_set(model["model_name"])).cast("bigint").alias("models"),
-                 F.max(model["latency_ms"]).cast("bigint").alias("max_latency_ms"))
+    meta, key = F.col("model_metadata"), ["app_id", "block"]
+    anomalous = (events.where(meta["is_anomaly_simulated"] & F.col("event_timestamp").isNotNull())
+                 .select("app_id", F.col("event_timestamp").alias("at"), meta["model_name"].alias("model"), meta["latency_ms"].alias("latency"),
+                         F.floor(F.unix_seconds("event_timestamp") / (60 * block_minutes)).alias("block")))
+    in_block = Window.partitionBy(*key).orderBy("at")
+    ordered = anomalous.withColumn("before", F.lag("at").over(in_block))
+
+    def begins(before: str) -> F.Column:
+        return F.col(before).isNull() | (F.col(before) + F.expr(f"interval {gap}") <= F.col("at"))
+
+    # The first request of a block is compared with the last one of the application's block before.
+    blocks = ordered.groupBy(*key).agg(F.min("at").alias("at"), F.max("at").alias("last"),
+                                       F.count_if(F.col("before").isNotNull() & begins("before")).alias("later_begins"))
+    by_app = Window.partitionBy("app_id").orderBy("block")
+    joined = (blocks.withColumn("before_block", F.lag("last").over(by_app))
+              .withColumn("first_begins", begins("before_block").cast("int"))
+              .withColumn("incidents", F.sum(F.col("first_begins") + F.col("later_begins")).over(by_app))
+              .select(F.col("app_id").alias("of_app"), F.col("block").alias("of_block"),
+                      (F.col("incidents") - F.col("later_begins")).alias("incident_at_start")))
+    own = (F.col("before").isNotNull() & begins("before")).cast("int")
+    numbered = (ordered.withColumn("begun", F.sum(own).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+                .join(joined, F.col("app_id").eqNullSafe(F.col("of_app")) & (F.col("block") == F.col("of_block")))
+                .withColumn("incident", F.col("incident_at_start") + F.col("begun")))
+    return (numbered.groupBy("app_id", "incident")
+            .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count(F.lit(1)).alias("anomalies"),
+                 F.size(F.collect_set("model")).cast("bigint").alias("models"), F.max("latency").cast("bigint").alias("max_latency_ms"))
             .drop("incident"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemark.operators import costs, reports, telemetry_stats as stats
 from telemark.plans.common import latency_events, telemetry_events
-from telemark.session import table_path
+from telemark.session import table_path, work_dir
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +126,5 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_cost_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily token cost per application, at the prices of the time."""
+    work_dir(spark)
     return costs.token_cost_by_app(telemetry_events(spark, data_dir), spark.read.parquet(table_path(data_dir, "token_prices")))

@@ -85,8 +85,9 @@ def partition_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and hours per daily partition after re-laying the hourly table."""
     root = new_run_dir(utc(spark), "relayout")
     hourly = f"{root}/hourly"
-    tables.write_partitioned(telemetry_events(spark, data_dir), hourly)
-    daily = tables.relayout(spark.read.parquet(hourly), f"{root}/daily")
+    events = telemetry_events(spark, data_dir)
+    tables.write_partitioned(events, hourly)
+    daily = tables.relayout(spark.read.schema(events.schema).parquet(hourly), f"{root}/daily")
     return (daily.groupBy("year", "month", "day")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("hour").alias("hours")))
 
