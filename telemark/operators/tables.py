@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from telemark.operators.files import is_small, plan_compaction
+from telemark.operators.files import MIN_INPUT_FILES, TARGET_FILE_BYTES, is_small, plan_compaction
 from telemark.operators.lookback import hour_number, stored_hour
 from telemark.schemas import EVENT_TABLE_SCHEMA, EVOLVED_FIELDS, PARTITION_COLUMNS, ddl
 
@@ -180,3 +182,110 @@ def commits_from_ingest(events: DataFrame, table_name: str = "events") -> DataFr
                     F.create_map(F.lit("added-data-files"), F.col("files").cast("string"),
                                  F.lit("added-records"), F.col("records").cast("string"),
                                  F.lit("total-records"), F.col("total").cast("string")).alias("summary")))
+
+
+#: Types that a stored column can take in without loss, by the column's type.
+_FITS = {
+    "smallint": {"tinyint"},
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp": {"date"},
+}
+
+
+def missing_columns(table: T.StructType, batch: T.StructType) -> list[T.StructField]:
+    """The columns that a batch has and a table lacks; names are compared without regard to case.
+
+    Raises an error if a column of both has a type in the batch that the stored
+    column couldn't hold without loss, or if the batch's own names differ only in case.
+    A column that is only NULL fits any type, but can't be added, as it has none.
+    """
+    stored = {f.name.lower(): f.dataType for f in table.fields}
+    names = [f.name.lower() for f in batch.fields]
+    faults = [f"{n} is there twice" for n in sorted(set(names)) if names.count(n) > 1]
+    missing = []
+    for field in batch.fields:
+        kind, own = field.dataType.simpleString(), stored.get(field.name.lower())
+        if own is None:
+            if kind == "void":
+                faults.append(f"{field.name} has no type")
+            missing.append(T.StructField(field.name, field.dataType, True, field.metadata))
+        elif kind not in {own.simpleString(), "void", *_FITS.get(own.simpleString(), ())}:
+            faults.append(f"{field.name} is {kind}, not {own.simpleString()}")
+    if faults:
+        raise ValueError(f"the batch doesn't fit the table: {'; '.join(faults)}")
+    return missing
+
+
+def append_widening(spark: SparkSession, name: str, rows: DataFrame) -> list[str]:
+    """Append rows to a catalog table, which first gains the columns that only the rows have.
+
+    No data file is rewritten: earlier rows read NULL in the new columns. Nothing is
+    changed if a column's type doesn't fit (see `missing_columns`). Returns the new columns.
+    """
+    added = add_missing_columns(spark, name, missing_columns(spark.table(name).schema, rows.schema))
+    append_to_table(spark, name, rows)
+    return added
+
+
+def _partition_files(table: DataFrame, name: str) -> DataFrame:
+    """Data files of a partitioned table as a catalog's files relation shows them."""
+    rows = table.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size_in_bytes"), *PARTITION_COLUMNS)
+    return (rows.groupBy("file_path", "file_size_in_bytes", *PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("record_count"))
+            .select(F.lit(name).alias("table_name"), "file_path", F.struct(*PARTITION_COLUMNS).alias("partition"), "record_count",
+                    "file_size_in_bytes", F.lit(None).cast("bigint").alias("deleted_snapshot_id")))
+
+
+def output_files(files: DataFrame, plan: DataFrame, target_bytes: int) -> DataFrame:
+    """For each data file of the planned partitions, the output files that its rows go to.
+
+    A partition's small files are laid end to end, in order of their paths, and cut into
+    output files of equal length: a file begins ``starts_at`` bytes in, and output files
+    ``first`` to ``last`` are ``length`` bytes long. Files near the target size stay whole.
+    Output files are numbered from 0 over all partitions.
+    """
+    before = Window.orderBy(*PARTITION_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("output_files").over(before), F.lit(0))
+    merged = plan.select(F.struct(*PARTITION_COLUMNS).alias("planned"), first.alias("first"), (first + F.col("output_files") - 1).alias("last"),
+                         (F.col("input_bytes") / F.col("output_files")).alias("length"), F.sum("output_files").over(Window.partitionBy()).alias("merged"))
+    same = reduce(and_, (F.col("partition")[c].eqNullSafe(F.col("planned")[c]) for c in PARTITION_COLUMNS))
+    chosen = files.join(merged, same).withColumn("small", is_small(target_bytes))
+    earlier = Window.partitionBy("partition").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    small = chosen.where("small").withColumn("starts_at", F.coalesce(F.sum("file_size_in_bytes").over(earlier), F.lit(0)))
+    alone = F.col("merged") + F.row_number().over(Window.orderBy("file_path")) - 1
+    large = (chosen.where("not small").withColumns({"first": alone, "last": alone, "starts_at": F.lit(0), "length": F.col("file_size_in_bytes").cast("double")}))
+    return small.unionByName(large).select("file_path", "first", "last", "starts_at", "length", (F.col("file_size_in_bytes") / F.col("record_count")).alias("row_bytes"))
+
+
+def compact_partitions(spark: SparkSession, name: str, folder: str, target_bytes: int = TARGET_FILE_BYTES,
+                       min_input_files: int = MIN_INPUT_FILES) -> DataFrame:
+    """Merge the small files of a live event table, partition by partition.
+
+    Partitions with at least ``min_input_files`` small files are written anew to
+    ``folder``, in files of about ``target_bytes``. Only when all are written does the
+    table turn to them, one partition after the other. Each holds the same rows before
+    and after, so readers see no difference, and a run that stops halfway leaves a table
+    that the next run completes. The old files stay where they are until they are
+    expired. Rows that are appended to these partitions meanwhile would be lost, so run
+    it between appends. Returns the plan: per partition, its input files, bytes and
+    records and the number of output files.
+    """
+    table = spark.table(name)
+    files = _partition_files(table, name).checkpoint()
+    plan = plan_compaction(files, target_bytes, min_input_files).checkpoint()
+    targets = output_files(files, plan, target_bytes).withColumnRenamed("file_path", "input").checkpoint()
+    count = targets.agg(F.max("last") + 1).first()[0]
+    if count is None:
+        return plan
+    # A row's place among its partition's bytes tells the output file.
+    cut = F.col("first") + F.floor((F.col("starts_at") + F.col("row") * F.col("row_bytes")) / F.col("length"))
+    (table.select("*", F.col("_metadata.file_path").alias("input"), F.col("_metadata.row_index").alias("row")).join(targets, "input")
+     .repartitionById(count, F.least(cut, F.col("last")).cast("int")).select(*table.columns)
+     .write.partitionBy(*PARTITION_COLUMNS).parquet(folder))
+    for p in plan.select(*PARTITION_COLUMNS).toLocalIterator():
+        spec = ", ".join(f"{c}={'null' if p[c] is None else p[c]}" for c in PARTITION_COLUMNS)
+        path = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if p[c] is None else p[c]}" for c in PARTITION_COLUMNS)
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}/{path}'")
+    spark.catalog.refreshTable(name)
+    return plan

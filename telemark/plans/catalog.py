@@ -6,12 +6,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import commits as C, files as Fi
+from telemark.operators import commits as C, files as Fi, ingest, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
-from telemark.plans.common import utc
+from telemark.plans.common import new_table_name, telemetry_messages, utc
+from telemark.session import new_run_dir, work_dir
 from telemark.sources import catalog
 
 ROLLBACK_TARGET = datetime(2026, 10, 30, tzinfo=timezone.utc)
+COMPACTED_CONSUMERS = 5
 
 
 def _snapshots(spark, data_dir):
@@ -139,10 +141,27 @@ FROM table_files WHERE deleted_snapshot_id IS NULL
 
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin-pack plan over the catalog's live files (see tables.compact_table for the rewrite)."""
+    """Compact the stored event table, and return the bin-pack plan over the catalog's live files.
+
+    The catalog's files are listed but not stored here, so the same rules are carried
+    out on an event table that several consumers filled, each with its topic partitions.
+    """
+    compacted_table(spark, data_dir)
     return Fi.plan_compaction(_files(spark, data_dir))
 
 
+def compacted_table(spark: SparkSession, data_dir: str, consumers: int = COMPACTED_CONSUMERS) -> str:
+    """The event table after as many appends as there are consumers, and its compaction."""
+    work_dir(utc(spark))
+    root, name = new_run_dir(spark, "compaction"), new_table_name("telemetry_events")
+    tables.create_event_table(spark, name, f"{root}/events")
+    messages = telemetry_messages(spark, data_dir)
+    for consumer in range(consumers):
+        tables.append_to_table(spark, name, ingest.events(messages.where(F.col("partition") % consumers == consumer)))
+    tables.compact_partitions(spark, name, f"{root}/compacted")
+    return name
+
+
 COMPACT_FILES_SQL = """
 SELECT table_name, partition.year AS year, partition.month AS month, partition.day AS day,
        partition.hour AS hour, CAST(count(*) AS BIGINT) AS input_files,
@@ -282,15 +301,15 @@ def table_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     snapshots = _snapshots(spark, data_dir)
     files = _files(spark, data_dir)
     objects = _objects(spark, data_dir)
-    tables = [r.table_name for r in snapshots.select("table_name").distinct().collect()]
+    names = [r.table_name for r in snapshots.select("table_name").distinct().collect()]
     rows = []
     for step in MAINTENANCE_STEPS:
         try:
             counts = {r.table_name: r["items"] for r in
                       _step_items(step, snapshots, files, objects, as_of).collect()}
-            rows += [(t, step, "ok", int(counts.get(t, 0))) for t in tables]
+            rows += [(t, step, "ok", int(counts.get(t, 0))) for t in names]
         except Exception:
-            for t in tables:
+            for t in names:
                 try:
                     one = _step_items(step, snapshots.where(F.col("table_name") == t),
                                       files.where(F.col("table_name") == t), objects, as_of).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, replay, reports, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import new_table_name, telemetry_events, telemetry_messages, utc
-from telemark.schemas import EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
+from telemark.schemas import EVENT_SCHEMA, EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
 from telemark.session import new_run_dir, path_exists, work_dir
 from telemark.sources import catalog
 
@@ -45,21 +45,15 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_schema_append(spark: SparkSession, data_dir: str, split: datetime = EVOLUTION_DATE) -> DataFrame:
-    """Append a base batch, then a wider one that widens the table by schema merge."""
-    path = f"{new_run_dir(utc(spark), 'merge')}/events"
-    before = F.col("kafka_timestamp") < F.lit(split)
-
-    def batch(schema, cond):
-        ev = ingest.events(telemetry_messages(spark, data_dir), schema=schema, envelope=True)
-        return ev.where(cond).withColumnRenamed("kafka_timestamp", "received_at").drop(
-            "kafka_topic", "kafka_partition", "kafka_offset", "kafka_key")
-
-    tables.write_partitioned(batch(ingest.EVENT_SCHEMA, before), path)
-    wider = batch(EVOLVED_EVENT_SCHEMA, ~before)
-    tables.write_partitioned(wider, path)
-    # The wider schema is known, so no file footer has to be read for it.
-    table = spark.read.schema(wider.schema).parquet(path)
-    return (table.groupBy(F.to_date("received_at").alias("day"))
+    """Append a base batch to the event table, then a wider one by which the table gains its columns."""
+    root, name = new_run_dir(utc(spark), "merge"), new_table_name("telemetry_events")
+    tables.create_event_table(spark, name, f"{root}/events")
+    before = F.col("timestamp") < F.lit(split)
+    messages = telemetry_messages(spark, data_dir)
+    for schema, part in ((EVENT_SCHEMA, before), (EVOLVED_EVENT_SCHEMA, ~before)):
+        events = ingest.events(messages.where(part), schema=schema, envelope=True).withColumnRenamed("kafka_timestamp", "received_at")
+        tables.append_widening(spark, name, events.drop("kafka_topic", "kafka_partition", "kafka_offset", "kafka_key"))
+    return (spark.table(name).groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("model_version").isNotNull()).alias("with_model_version")))
 

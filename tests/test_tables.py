@@ -1,7 +1,9 @@
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemark.operators import dedup, ingest, replay, tables
@@ -207,3 +209,63 @@ def test_duplicate_delivery_counts(spark):
     msgs = msgs.unionByName(msgs.where("offset = 1"))
     got = topics.duplicate_delivery(ingest.parse_messages(msgs)).first()
     assert tuple(got) == ("t", 7, 6, 1, 4, 2, 1)
+
+
+def test_appends_widen_the_table_for_every_reader(spark):
+    n = name()
+    spark.createDataFrame([("a", "x", 1)], "event_id string, event_type string, tokens bigint").write.saveAsTable(n)
+    batch = spark.createDataFrame([("b", 7, 1.5, {"k": 1})], "Event_ID string, tokens int, share double, extra map<string,int>")
+    assert tables.append_widening(spark, n, batch) == ["share", "extra"]
+    assert tables.append_widening(spark, n, batch) == []
+    rows = sorted(((r.event_id, r.event_type, r.tokens, r.share, r.extra) for r in spark.table(n).collect()), key=str)
+    assert rows == [("a", "x", 1, None, None)] + [("b", None, 7, 1.5, {"k": 1})] * 2
+    for kind in ("new int, tokens string", "new int, New int", "new int, tokens decimal(20,0)", "new void"):
+        with pytest.raises(ValueError, match="doesn't fit"):
+            tables.append_widening(spark, n, spark.createDataFrame([], kind))
+    assert "new" not in spark.table(n).columns and spark.table(n).count() == 3
+    assert tables.append_widening(spark, n, spark.sql("select 'c' as event_id, null as tokens")) == []
+
+
+def test_live_partitions_are_compacted_in_place(spark):
+    n, root = name(), new_run_dir(spark, "t-live")
+    tables.create_event_table(spark, n, f"{root}/events")
+    hours = ["2026-10-01T05:00:00Z", "2026-10-01T06:00:00Z", None]
+    for i in range(6):
+        # The second hour gets too few files to be worth a rewrite.
+        events = [{"event_id": f"{i}-{k}" * 40, "timestamp": t} for t in hours for k in range(30) if i < 3 or t != hours[1]]
+        tables.append_to_table(spark, n, ingest.events(envelope(spark, [json.dumps(e) for e in events * 2])).coalesce(1))
+    def layout():
+        files = tables._partition_files(spark.table(n), n).collect()
+        return Counter(r.partition.hour for r in files), {r.file_path for r in files}
+    before, (counts, files) = spark.table(n).collect(), layout()
+    assert counts == {5: 6, 6: 3, None: 6}
+    size = sum(r.file_size_in_bytes for r in tables._partition_files(spark.table(n), n).where("partition.hour = 5").collect())
+    plan = tables.compact_partitions(spark, n, f"{root}/compacted", target_bytes=size // 3 + 1, min_input_files=5).collect()
+    assert sorted((str(p.hour), p.input_files, p.output_files) for p in plan) == [("5", 6, 3), ("None", 6, 3)]
+    assert sorted(map(str, spark.table(n).collect())) == sorted(map(str, before))
+    counts, left = layout()
+    assert counts == {5: 3, 6: 3, None: 3} and len(left & files) == 3
+    # Appends go on, and a table without small files is left as it is.
+    tables.append_to_table(spark, n, ingest.events(envelope(spark, ['{"event_id":"later","timestamp":"2026-10-01T05:30:00Z"}'])))
+    assert spark.table(n).count() == len(before) + 1
+    assert tables.compact_partitions(spark, n, f"{root}/again", target_bytes=1000).isEmpty()
+
+
+def test_files_near_the_target_stay_whole(spark):
+    part = {"year": 2026, "month": 10, "day": 1, "hour": 0}
+    rows = [("t", f"f{i}", part, 10, size, None) for i, size in enumerate([60, 70, 90, 50, 40, 99])]
+    files = spark.createDataFrame(rows, "table_name string, file_path string, partition struct<year:int,month:int,day:int,hour:int>, "
+                                        "record_count bigint, file_size_in_bytes bigint, deleted_snapshot_id bigint")
+    plan = tables.plan_compaction(files, 100, 3)
+    found = {r.file_path: (r.first, r.last, r.starts_at) for r in tables.output_files(files, plan, 100).collect()}
+    assert found == {"f0": (0, 2, 0), "f1": (0, 2, 60), "f3": (0, 2, 130), "f4": (0, 2, 180), "f2": (3, 3, 0), "f5": (4, 4, 0)}
+
+
+def test_compaction_job_keeps_every_event(spark, sf001):
+    from telemark.plans.catalog import compacted_table
+    n = compacted_table(spark, sf001)
+    ev = ingest.events(read_messages(spark, f"{sf001}/telemetry_messages.parquet")).drop("ingested_at")
+    stored = spark.table(n).select(*ev.columns)
+    assert ev.exceptAll(stored).isEmpty() and stored.exceptAll(ev).isEmpty()
+    counts = tables._partition_files(spark.table(n), n).groupBy("partition").count()
+    assert counts.where("count >= 5").isEmpty() and not counts.where("count = 1").isEmpty()
