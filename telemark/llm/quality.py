@@ -1,10 +1,11 @@
 """Document quality by nearest-neighbour voting in a latent semantic space.
 
-A text's terms are the trigrams of its character classes (lower case, upper
-case, digit, blank, line break, punctuation, symbol, other script) and the
-repetition of a word right after itself. They describe how a text is written,
-in any language. A singular value decomposition of labelled texts turns term
-frequencies into short latent vectors. The labelled vectors are broadcast, each
+A text's terms are what it is written with and how. The first are the trigrams of its
+letters and blanks, hashed to a fixed number of terms; they tell words, and languages,
+from random letters. The others are the trigrams of its character classes (lower case,
+upper case, digit, blank, line break, punctuation, symbol, other script) and the
+repetition of a word right after itself. A singular value decomposition of labelled
+texts turns term frequencies into short latent vectors. The labelled vectors are broadcast, each
 document is compared with all of them by blocked cosine products, and its
 nearest neighbours vote with their labels, weighted by similarity.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Most labelled texts that the model is fitted on; it bounds what is broadcast.
 MAX_LABELLED = 4096
-DIMENSIONS = 32
+DIMENSIONS = 64
 NEIGHBOURS = 15
 
 _LOWER, _UPPER, _DIGIT, _BLANK, _BREAK, _PUNCTUATION, _SYMBOL, _OTHER = range(8)
@@ -37,7 +38,9 @@ def _character_classes() -> np.ndarray:
 
 
 _CLASSES = _character_classes()
-TERMS = 8 ** 3 + 1
+_STYLE_TERMS = 8 ** 3 + 1
+_LETTER_BITS = 11
+TERMS = _STYLE_TERMS + (1 << _LETTER_BITS)
 _PART = 1 << 20
 #: Added to a text's words, so that one doubled word in a short text counts little.
 _USUAL_WORDS = 32
@@ -46,13 +49,17 @@ _USUAL_WORDS = 32
 def term_vector(text: str | None) -> np.ndarray:
     """Square roots of a text's relative term frequencies; all zero for an empty text."""
     data = (text or "").encode()
-    counts = np.zeros(TERMS)
+    style, letters = np.zeros(_STYLE_TERMS), np.zeros(1 << _LETTER_BITS)
     for start in range(0, len(data), _PART):
-        kinds = _CLASSES[np.frombuffer(data[start:start + _PART + 2], dtype=np.uint8)]
-        counts[:-1] += np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=TERMS - 1)
-    counts /= max(1, len(data) - 2)
+        part = data[start:start + _PART + 2]
+        kinds = _CLASSES[np.frombuffer(part, dtype=np.uint8)]
+        style[:-1] += np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=_STYLE_TERMS - 1)
+        codes = np.frombuffer(part.lower(), dtype=np.uint8).astype(np.uint32)
+        trigrams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - _LETTER_BITS)
+        letters += np.bincount(trigrams, minlength=len(letters))
     words = data.split()
-    counts[-1] = sum(map(eq, words, words[1:])) / (len(words) + _USUAL_WORDS)
+    counts = np.concatenate([style, letters]) / max(1, len(data) - 2)
+    counts[_STYLE_TERMS - 1] = sum(map(eq, words, words[1:])) / (len(words) + _USUAL_WORDS)
     return np.sqrt(counts).astype(np.float32)
 
 
@@ -80,10 +87,18 @@ class QualityModel:
         return np.clip((weights * self.labels[chosen]).sum(axis=1) / weights.sum(axis=1), 0.0, 1.0)
 
 
+def _latent_directions(terms: np.ndarray) -> np.ndarray:
+    """The directions of the largest singular values, found by repeated multiplication of random ones."""
+    directions = np.random.default_rng(0).normal(size=(terms.shape[1], DIMENSIONS + 10)).astype(np.float32)
+    for _ in range(4):
+        directions, _ = np.linalg.qr(terms.T @ (terms @ directions))
+    _, _, rows = np.linalg.svd(terms @ directions, full_matrices=False)
+    return directions @ rows[:DIMENSIONS].T
+
+
 def _fitted(terms: np.ndarray, labels: np.ndarray) -> QualityModel:
     mean = terms.mean(axis=0) if len(terms) else np.zeros(TERMS, np.float32)
-    _, _, rows = np.linalg.svd(terms - mean, full_matrices=False)
-    model = QualityModel(mean, rows[:DIMENSIONS].T.astype(np.float32), np.empty((0, 0)), labels)
+    model = QualityModel(mean, _latent_directions(terms - mean), np.empty((0, 0)), labels)
     model.vectors = model.embed(terms)
     return model
 
