@@ -2,7 +2,7 @@
 
 Records are gzip members of files in the shared folder. Pages with a payload
 that another page has already are written as revisits of that page. Reading
-streams each record: a payload of any size becomes rows of a record identifier
+streams each record, and so does writing: a payload of any size becomes rows of a record identifier
 and a chunk number, each with the length and digest of the payload so far, and
 is never held as a whole.
 """
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import gzip
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from hashlib import sha256
+from itertools import chain
 from urllib.parse import quote
 
 import pandas as pd
@@ -35,22 +36,27 @@ _RECORD = "urn:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _record(headers: dict[str, str], block: list[bytes]) -> bytes:
-    """A record as one gzip member."""
-    lines = [b"WARC/1.1", *(f"{k}: {v}".encode() for k, v in headers.items()), f"Content-Length: {sum(map(len, block))}".encode()]
-    return gzip.compress(b"".join([b"\r\n".join(lines), b"\r\n\r\n", *block, b"\r\n\r\n"]), compresslevel=3, mtime=0)
+def _write_record(out, headers: dict[str, str], length: int, block: Iterable[bytes]) -> None:
+    """Write a record as one gzip member; its block of `length` bytes comes in parts."""
+    with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=3, mtime=0) as member:
+        member.write("\r\n".join(["WARC/1.1", *(f"{k}: {v}" for k, v in headers.items()), f"Content-Length: {length}", "", ""]).encode())
+        for part in block:
+            member.write(part)
+        member.write(b"\r\n\r\n")
 
 
-def _page_record(page_id: int | None, url: str | None, html: str, digest: str, first: int | None, date: str) -> bytes:
-    payload = html.encode()
+def _write_page(out, page_id: int | None, url: str | None, html: str, digest: str, length: int, first: int | None, date: str) -> None:
+    """Write a page, its payload of `length` bytes a chunk at a time."""
     headers = {"WARC-Type": "response" if first is None else "revisit", "WARC-Date": date,
                "WARC-Record-ID": f"<{_RECORD}{'' if page_id is None else page_id}>",
                "WARC-Target-URI": re.sub(r"[\s\x00-\x1f\x7f]", lambda c: quote(c[0]), url or "about:blank"),
                "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http;msgtype=response"}
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
     if first is None:
-        return _record(headers, [http, payload])
-    return _record(headers | {"WARC-Refers-To": f"<{_RECORD}{first}>", "WARC-Profile": _REVISIT_PROFILE}, [http])
+        chunks = (html[i:i + CHUNK_BYTES].encode() for i in range(0, len(html), CHUNK_BYTES))
+        _write_record(out, headers, len(http) + length, chain([http], chunks))
+    else:
+        _write_record(out, headers | {"WARC-Refers-To": f"<{_RECORD}{first}>", "WARC-Profile": _REVISIT_PROFILE}, len(http), [http])
 
 
 def write_archives(pages: DataFrame) -> DataFrame:
@@ -64,33 +70,33 @@ def write_archives(pages: DataFrame) -> DataFrame:
     small_batches(spark)
     folder, date = new_run_dir(spark, "archives"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
-    payloads = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
-    repeated = saved(payloads.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
+    payloads = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"), F.octet_length(html).alias("length"))
+    repeated = saved(payloads.where(F.col("length") >= REVISIT_BYTES).groupBy("digest")
                      .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1")
                      .select("digest", "first_id"), "repeated-payloads")
     marked = payloads.join(repeated, "digest", "left").withColumn("first_id", F.expr("if(page_id > first_id, first_id, null)"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path, out, written, records = None, None, 0, 0
+        path, out, records = None, None, 0
         for batch in batches:
             ids, firsts = (batch[c].astype("Int64").astype(object).where(batch[c].notna(), None) for c in ("page_id", "first_id"))
-            for row in zip(ids, batch["url"], batch["html"], batch["digest"], firsts):
+            for row in zip(ids, batch["url"], batch["html"], batch["digest"], batch["length"], firsts):
                 if out is None:
                     path, out = create_file(folder, "pages.warc.gz")
-                    out.write(_record({"WARC-Type": "warcinfo", "WARC-Date": date, "WARC-Record-ID": f"<urn:file:{path.rsplit('/', 1)[-1]}>",
-                                       "Content-Type": "application/warc-fields"}, [b"format: WARC File Format 1.1\r\n"]))
-                data = _page_record(*row, date)
-                out.write(data)
-                written, records = written + len(data), records + 1
-                if written >= FILE_BYTES:
+                    about = b"format: WARC File Format 1.1\r\n"
+                    _write_record(out, {"WARC-Type": "warcinfo", "WARC-Date": date, "WARC-Record-ID": f"<urn:file:{path.rsplit('/', 1)[-1]}>",
+                                        "Content-Type": "application/warc-fields"}, len(about), [about])
+                _write_page(out, *row, date)
+                records += 1
+                if out.tell() >= FILE_BYTES:
                     out.close()
                     yield pd.DataFrame({"path": [path], "records": [records]})
-                    out, written, records = None, 0, 0
+                    out, records = None, 0
         if out is not None:
             out.close()
             yield pd.DataFrame({"path": [path], "records": [records]})
 
-    return saved(marked.select("page_id", "url", "html", "digest", "first_id").mapInPandas(write, "path string, records bigint"), "archive-files")
+    return saved(marked.select("page_id", "url", "html", "digest", "length", "first_id").mapInPandas(write, "path string, records bigint"), "archive-files")
 
 
 def _headers(stream) -> dict[str, str]:

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 from telemark.llm.files import open_file
-from telemark.llm.warc import page_of, read_archives, write_archives
+from telemark.llm.warc import CHUNK_BYTES, page_of, read_archives, write_archives
 
 PAGES = "page_id bigint, url string, html string, digest string, path string"
 
@@ -49,6 +49,13 @@ def test_chunks_carry_the_digest_so_far(spark):
     assert payloads and all(texts[int(k.rpartition(":")[2])] == v for k, v in payloads.items())
 
 
+def test_payloads_larger_than_a_chunk_are_written_in_parts(spark):
+    text = "".join(map(chr, range(200, 900))) * 5000
+    assert len(text) > 3 * CHUNK_BYTES
+    rows = read_archives(write_archives(frame(spark, [(1, "u", text)]))).orderBy("chunk").collect()
+    assert len(rows) > 3 and b"".join(bytes(r.data) for r in rows) == text.encode()
+
+
 def test_a_damaged_payload_is_an_error(spark, tmp_path):
     files = write_archives(frame(spark, [(1, "u", "q" * 300)]))
     with open_file(files.first().path) as f, gzip.open(f) as stream:
