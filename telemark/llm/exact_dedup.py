@@ -110,5 +110,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     repeated = kept.where("rows > 1")
     if repeated.isEmpty():
         return rows_of(kept)
-    one_each = rows_of(repeated).withColumn("_text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    row = F.struct(*(docs[c] for c in docs.columns))
+    one_each = (rows_of(repeated).groupBy("doc_id", F.coalesce("text", F.lit("")).alias("text")).agg(F.first(row).alias("row"))
+                .select("row.*"))
     return rows_of(kept.where("rows = 1")).unionByName(one_each)

@@ -20,10 +20,9 @@ from telemark.llm.tables import small_batches
 from telemark.session import table_path
 
 #: Branches of the training mix; what isn't listed weighs 1 among its siblings.
-MIX_LEVELS = ["domain", "lang", "source"]
-MIX_WEIGHTS = {("articles",): 2.0, ("notes",): 1.0, ("articles", "en"): 3.0, ("notes", "en"): 3.0}
+MIX_LEVELS = ["lang", "source"]
+MIX_WEIGHTS = {("en",): 5.0}
 MIX_EPOCHS = 4
-ARTICLE_CHARACTERS = 2000
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -49,12 +48,6 @@ def fitted_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> quali
     return quality.fit_quality(docs, labels.where(~held_out()))
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Add the top level of the mix: long texts are articles, others notes."""
-    return docs.select("doc_id", "text", "lang", "source", F.when(
-        F.char_length("text") >= ARTICLE_CHARACTERS, "articles").otherwise("notes").alias("domain"))
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document: doc_id, held_out, score and predicted (1 from a score of 0.5)."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
@@ -75,7 +68,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document goes into a training mix as large as the corpus, four times at most."""
-    docs = with_domain(spark.read.parquet(table_path(data_dir, "documents")))
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
     return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, max_epochs=MIX_EPOCHS)
 
 

@@ -126,6 +126,8 @@ def rows_taken(docs: DataFrame, plan: DataFrame, key: Column | None = None) -> D
     `key` is what the plan has as doc_id, the column doc_id by default. Rows that
     share a key are all taken as often as the one taken most.
     """
-    chosen = plan.where("times > 0").groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("times").alias("taken_times"))
-    return (docs.join(chosen, (docs["doc_id"] if key is None else key).eqNullSafe(F.col("taken_key")))
-            .withColumn("taken_times", F.explode(F.sequence(F.lit(1), "taken_times"))).drop("taken_key", "taken_times"))
+    chosen = plan.where("times > 0").groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("times").alias("times"))
+    # Whole rows stay in one column meanwhile, so that their names can't clash with others.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), (docs["doc_id"] if key is None else key).alias("row_key"))
+    return (rows.join(chosen, F.col("row_key").eqNullSafe(F.col("taken_key")))
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))

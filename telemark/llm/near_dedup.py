@@ -131,7 +131,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of `docs` whose doc_id is the smallest of its near-duplicate group, with all their columns."""
-    groups = near_duplicates(docs, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """One row of each near-duplicate group of `docs`, with all its columns.
+
+    The row with the smallest doc_id stays, one without a doc_id only if all are. Of rows
+    that share it any one stays.
+    """
+    # Rows are written with a number of their own, as a doc_id may be missing or repeated.
+    numbered = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*(docs[c] for c in docs.columns)).alias("row")), "numbered")
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), shingle_words)
+    ids = numbered.select("number", F.col("row.doc_id").alias("doc_id"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = (groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+            .groupBy("component_id").agg(F.min_by("number", first).alias("number")))
+    return numbered.join(kept, "number", "left_semi").select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -56,6 +57,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        if json.loads(tokenizer_json)["model"].get("type") != "BPE" or '"ByteLevel"' not in tokenizer_json:
+            raise ValueError("the tokenizer file isn't a byte-level BPE one")
+
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         #: The type of an id in `encode`'s result: two bytes where the vocabulary allows.
