@@ -33,14 +33,14 @@ NO_LANGUAGE = "und"
 
 #: Bytes of text for each bucket of word pairs, which bounds what a task sums at once. Edges
 #: of a bucket are also dealt out by their last word, so that no pair is too common for a task.
-BUCKET_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 23
 _SALTS = 8
 
 #: Ends a piece of text; no UTF-8 text has this byte.
 _END = b"\xff"
 _MARKED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _END * 10 + b" ")
 #: Words of one language that a task counts together.
-_COUNTED_WORDS = 1 << 22
+_COUNTED_WORDS = 1 << 21
 _PART_BYTES = 1 << 20
 _ID_BITS = 21
 _MASK = (1 << _ID_BITS) - 1
