@@ -114,14 +114,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
               .select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(max_labelled))
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(term_vector)
+        return texts.map(lambda t: term_vector(t).tobytes())
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
             .select("labelled_id", terms("text").alias("terms"), "label").toPandas()
             .sort_values("labelled_id", kind="stable"))
-    matrix = np.array(rows["terms"].tolist(), dtype=np.float32).reshape(-1, TERMS)
+    matrix = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(-1, TERMS)
     return _fitted(matrix, rows["label"].to_numpy(dtype=np.float64))
 
 
