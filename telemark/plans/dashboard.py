@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.operators import costs, reports, telemetry_stats as stats
+from telemark.operators import costs, quota, reports, telemetry_stats as stats
 from telemark.plans.common import latency_events, telemetry_events
 from telemark.session import table_path, work_dir
 
@@ -128,3 +128,8 @@ def token_cost_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily token cost per application, at the prices of the time."""
     work_dir(spark)
     return costs.token_cost_by_app(telemetry_events(spark, data_dir), spark.read.parquet(table_path(data_dir, "token_prices")))
+
+
+def token_quota_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an application would have met a quota of 10,000 tokens, and what was refused."""
+    return quota.quota_trial(telemetry_events(spark, data_dir, envelope=True))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, replay, reports, tables
+from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, latency_history, replay, reports, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import new_table_name, telemetry_events, telemetry_messages, utc
 from telemark.schemas import EVENT_SCHEMA, EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
@@ -109,6 +109,13 @@ def dashboard_table_refresh(spark: SparkSession, data_dir: str, batches: int = 4
     return daily_summary.read_summary(spark, path)
 
 
+def latency_against_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's daily latency next to the seven days before, from stored hourly summaries."""
+    path = f"{new_run_dir(utc(spark), 'latency')}/hourly"
+    latency_history.store_hourly_latency(telemetry_events(spark, data_dir), path)
+    return latency_history.against_earlier_days(latency_history.read_hourly_latency(spark, path))
+
+
 def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, table_path: str,
                status_path: str) -> DataFrame:
     """Append replayed events that the event table lacks and record every changed status.

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.operators import backlog, disorder, ingest, quality, topics
+from telemark.operators import backlog, disorder, ingest, quality, silence, topics
 from telemark.plans.common import latency_messages, telemetry_events, telemetry_messages
 from telemark.schemas import FLAT_EVENT_SCHEMA
 
@@ -107,3 +107,8 @@ def backpressure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: how many events a watermark of 10 minutes, 2 hours or a day could drop."""
     return disorder.event_disorder(telemetry_events(spark, data_dir, envelope=True))
+
+
+def silent_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences over five times as long as an application's usual interval between messages."""
+    return silence.silent_applications(telemetry_messages(spark, data_dir))
