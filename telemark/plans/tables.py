@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, latency_history, replay, reports, tables
+from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, later_members, latency_history, replay, reports, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import new_table_name, telemetry_events, telemetry_messages, utc
 from telemark.schemas import EVENT_SCHEMA, EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
@@ -116,6 +116,14 @@ def latency_against_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_history.against_earlier_days(latency_history.read_hourly_latency(spark, path))
 
 
+def model_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's releases side by side, by members that the stored events kept without having columns for them."""
+    root, name = new_run_dir(utc(spark), "releases"), new_table_name("telemetry_events")
+    tables.create_event_table(spark, name, f"{root}/events", later_members.TABLE_SCHEMA)
+    tables.append_to_table(spark, name, later_members.keep_other_members(telemetry_events(spark, data_dir, payload=True)))
+    return later_members.compare_releases(spark.table(name))
+
+
 def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, table_path: str,
                status_path: str) -> DataFrame:
     """Append replayed events that the event table lacks and record every changed status.
