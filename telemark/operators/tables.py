@@ -45,9 +45,10 @@ def rebalanced(df: DataFrame, partition_by) -> DataFrame:
 
 
 def append_to_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Append rows by column name (missing columns as NULL) to a catalog table."""
+    """Append rows by column name, in any case (missing columns as NULL), to a catalog table."""
     target = spark.table(name).schema
-    cols = [F.col(f.name).cast(f.dataType) if f.name in rows.columns
+    given = {c.lower() for c in rows.columns}
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name.lower() in given
             else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
     parts = [c for c in PARTITION_COLUMNS if c in target.fieldNames()]
     rebalanced(rows.select(*cols), parts).write.insertInto(name)
