@@ -89,15 +89,19 @@ def events(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA,
 
 
 def dead_letters(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA,
-                 processed_at: datetime | None = None) -> DataFrame:
-    """Malformed messages with their raw key and payload: the exact complement of events()."""
+                 processed_at: datetime | None = None, position: bool = False) -> DataFrame:
+    """Malformed messages with their raw key and payload: the exact complement of events().
+
+    ``position`` keeps where the message stood in its topic, under the names that events() uses.
+    """
     parsed = parse_messages(messages, schema)
+    kept = [F.col(c).alias(ENVELOPE_FIELDS[c]) for c in ("topic", "partition", "offset")] if position else []
     return (parsed.where(~is_valid())
             .select(utf8(F.col("key")).alias("failed_key"),
                     utf8(F.col("value")).alias("failed_payload"),
                     F.col("timestamp").alias("received_at"),
                     (F.lit(processed_at).cast("timestamp") if processed_at
-                     else F.current_timestamp()).alias("dlq_processed_at")))
+                     else F.current_timestamp()).alias("dlq_processed_at"), *kept))
 
 
 def route_counts(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:

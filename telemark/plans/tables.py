@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from telemark.operators import anomaly, daily_summary, dedup, encode, ingest, later_members, latency_history, replay, reports, tables
+from telemark.operators import anomaly, daily_summary, dedup, encode, gaps, ingest, later_members, latency_history, replay, reports, tables
 from telemark.operators.lookback import DEFAULT_AS_OF
 from telemark.plans.common import new_table_name, telemetry_events, telemetry_messages, utc
 from telemark.schemas import EVENT_SCHEMA, EVOLVED_EVENT_SCHEMA, PARTITION_COLUMNS
@@ -15,6 +15,9 @@ from telemark.sources import catalog
 
 EVOLUTION_DATE = datetime(2026, 10, 21, tzinfo=timezone.utc)
 TRAIN_BEFORE = datetime(2026, 10, 24, tzinfo=timezone.utc)
+#: When the telemetry ingest first ran, and the time in which it was down.
+FIRST_INGEST = datetime(2026, 10, 8, tzinfo=timezone.utc)
+OUTAGE = (datetime(2026, 10, 15, tzinfo=timezone.utc), datetime(2026, 10, 17, tzinfo=timezone.utc))
 
 
 def evolved_table(spark: SparkSession, data_dir: str) -> str:
@@ -124,6 +127,16 @@ def model_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return later_members.compare_releases(spark.table(name))
 
 
+def fill_ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per day that the stores had, and those added because the ingest began late and was down for two days."""
+    root = new_run_dir(utc(spark), "gaps")
+    stores = gaps.PositionedStores(new_table_name("telemetry_events"), f"{root}/dlq")
+    stores.create(spark, f"{root}/events")
+    messages, at = telemetry_messages(spark, data_dir), F.col("timestamp")
+    stores.append(spark, messages.where((at >= F.lit(FIRST_INGEST)) & ~((at >= F.lit(OUTAGE[0])) & (at < F.lit(OUTAGE[1])))))
+    return gaps.fill_gaps(spark, messages, stores)
+
+
 def run_replay(spark: SparkSession, repairs: DataFrame, messages: DataFrame, table_path: str,
                status_path: str) -> DataFrame:
     """Append replayed events that the event table lacks and record every changed status.

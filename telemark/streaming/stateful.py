@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemark.functions.events import event_time, hour_start
 from telemark.operators import ingest
 
+#: How long after its own time an event may arrive and still count as on time.
+LATENESS = "2 hours"
+
+
+def is_on_time(lateness: str = LATENESS) -> Column:
+    """Whether an event arrived at most ``lateness`` after its own time.
+
+    That depends on the event alone, so the order in which messages are read
+    never changes which ones count.
+    """
+    return F.col("kafka_timestamp") - F.expr(f"interval {lateness}") <= F.col("event_timestamp")
+
 
 def dedup_stream(messages: DataFrame, within: str = "2 hours") -> DataFrame:
     """Valid events with repeated event ids dropped while ingesting.
@@ -26,16 +38,10 @@ def dedup_stream(messages: DataFrame, within: str = "2 hours") -> DataFrame:
     return keyed.unionByName(ev.where(F.col("event_id") == ""))
 
 
-def batch_latency(batch: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Latency sums per event-time hour and model of one batch's on-time events.
-
-    An event is late when it arrives more than ``lateness`` after its own time.
-    That depends on the event alone, so the order in which messages are read
-    never changes which ones count.
-    """
+def batch_latency(batch: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Latency sums per event-time hour and model of one batch's on-time events."""
     latency = F.col("model_metadata.latency_ms")
-    on_time = F.col("kafka_timestamp") - F.expr(f"interval {lateness}") <= F.col("event_timestamp")
-    return (ingest.events(batch, envelope=True).where(on_time)
+    return (ingest.events(batch, envelope=True).where(is_on_time(lateness))
             .groupBy(hour_start(F.col("event_timestamp")).alias("window_start"),
                      F.col("model_metadata.model_name").alias("model"))
             .agg(F.count(F.lit(1)).alias("events"), F.sum(latency).alias("latency_sum"),
