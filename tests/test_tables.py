@@ -1,10 +1,11 @@
 import datetime as dt
 import json
+import re
 import uuid
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from telemark.operators import dedup, ingest, replay, tables
 from telemark.schemas import EVOLVED_EVENT_SCHEMA
@@ -251,6 +252,31 @@ def test_live_partitions_are_compacted_in_place(spark):
     assert tables.compact_partitions(spark, n, f"{root}/again", target_bytes=1000).isEmpty()
 
 
+@pytest.mark.parametrize("job", ["live", "copy"])
+def test_compaction_neither_sorts_nor_shuffles_rows_by_their_old_file(spark, job, monkeypatch):
+    n, root = name(), new_run_dir(spark, "t-once")
+    tables.create_event_table(spark, n, f"{root}/events")
+    for i in range(5):
+        tables.append_to_table(spark, n, ingest.events(envelope(spark, [f'{{"event_id":"{i}","timestamp":"2026-10-01T05:00:00Z"}}'])))
+    plans, write = [], DataFrameWriter.parquet
+    def parquet(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    # As with a list of files too long for the planner to broadcast it by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if job == "live":
+            tables.compact_partitions(spark, n, f"{root}/compacted")
+        else:
+            tables.compact_table(spark, f"{root}/events", f"{root}/compacted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0]
+    assert not re.search(r"(SortMergeJoin \[|Sort \[|hashpartitioning\()_?input#", plans[0])
+    assert spark.read.parquet(f"{root}/compacted").count() == 5
+
+
 def test_files_near_the_target_stay_whole(spark):
     part = {"year": 2026, "month": 10, "day": 1, "hour": 0}
     rows = [("t", f"f{i}", part, 10, size, None) for i, size in enumerate([60, 70, 90, 50, 40, 99])]
